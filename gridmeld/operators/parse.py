@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text
 from gridmeld.params import FUEL_COLUMNS, FUELS
+from gridmeld.schemas import FUEL_READING
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
 
@@ -130,15 +132,18 @@ def dropped_hour_counts(days: DataFrame) -> DataFrame:
 def ignored_readings(days: DataFrame) -> DataFrame:
     """Per file: readings, unknown or mis-cased fuels, missing values, and overridden repeats.
 
-    Each hour's counts come from array functions on the row; only per-file sums shuffle.
+    Days without ``day`` and hours without ``hour`` contribute nothing. Each hour's counts
+    come from array functions on the row; only per-file sums shuffle.
     """
-    d = distinct_days(days).where(F.col("day").isNotNull())
-    hours = F.filter(F.col("hourly_data"), lambda h: h["hour"].isNotNull())
+    d = distinct_days(days)
+    hours = F.when(
+        F.col("day").isNotNull(), F.filter(F.col("hourly_data"), lambda h: h["hour"].isNotNull())
+    )
     zero = F.lit(0).cast("long")
     init = F.struct(zero.alias("readings"), zero.alias("unknown"), zero.alias("missing"), zero.alias("overridden"))
 
     def step(acc: Column, h: Column) -> Column:
-        rs = F.coalesce(h["fuel_total"], F.array().cast("array<struct<fuel:string,energy_value:struct<output_quality:int,output:int>>>"))
+        rs = F.coalesce(h["fuel_total"], F.array().cast(T.ArrayType(FUEL_READING)))
         valid = F.filter(rs, is_valid_reading)
         unknown = F.filter(rs, lambda r: ~is_known_fuel(r))
         missing = F.filter(rs, lambda r: is_known_fuel(r) & ~F.coalesce(has_output(r), F.lit(False)))
