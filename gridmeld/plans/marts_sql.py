@@ -454,3 +454,8 @@ SELECT scenario_id, zone_id,
        avg(rr * g) AS avg_gas_fill_mw, count(DISTINCT year) AS years
 FROM x GROUP BY scenario_id, zone_id
 """
+
+EXPORT_ROWS_PER_YEAR_SQL = f"""
+SELECT CAST(year(datetime) AS INTEGER) AS year, count(*) AS rows_written
+FROM ({FACT_COUNTERFACTUAL_SQL}) GROUP BY 1
+"""
