@@ -85,9 +85,14 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
-def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, root: str, params: IngestParams = DEFAULT_INGEST) -> DataFrame:
     """One row per feed: batches, rejected batches, rows offered and rows that would be inserted."""
-    parts = [load.feed_summary(f(spark, root)) for f in (generation_load, demand_load, price_load)]
+    loads = (
+        generation_load(spark, root, params.min_rows),
+        demand_load(spark, root, params.min_rows),
+        price_load(spark, root, params),
+    )
+    parts = [load.feed_summary(f) for f in loads]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
