@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import month_name
+from gridmeld.operators.profiles import ranked_quantiles
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 
 KEYS = ("zone_id",)
@@ -15,19 +16,24 @@ def derive_hydro_caps(stored_generation: DataFrame, quantile: float = 0.95, appr
     """Seasonal hydro ceiling per zone and month: a high percentile of hourly hydro output.
 
     Exact by default (interpolated, rounded to whole MW half away from zero). With
-    ``approx_accuracy`` a quantile sketch is used instead, returning an observed value whose
-    rank is within ``1/approx_accuracy`` of the group size.
+    ``approx_accuracy`` an observed value ranked within 1 % of the group is returned instead,
+    from a quantile sketch for long histories.
     """
     hydro = F.col("hydro_mw")
+    hours = stored_generation.where(hydro.isNotNull()).select(
+        "zone_id", F.month("datetime").alias("month"), "hydro_mw"
+    )
+    counts = hours.groupBy("zone_id", "month").agg(F.count(F.lit(1)).alias("hours"))
     if approx_accuracy is None:
-        cap = F.round(F.percentile(hydro.cast("double"), quantile), 0).cast("int")
+        caps = hours.groupBy("zone_id", "month").agg(
+            F.round(F.percentile(hydro.cast("double"), quantile), 0).cast("int").alias("hydro_seasonal_max_mw"),
+            F.count(F.lit(1)).alias("hours"),
+        )
     else:
-        cap = F.percentile_approx(hydro, quantile, approx_accuracy).cast("int")
-    caps = (
-        stored_generation.where(hydro.isNotNull())
-        .groupBy("zone_id", F.month("datetime").alias("month"))
-        .agg(cap.alias("hydro_seasonal_max_mw"), F.count(F.lit(1)).alias("hours"))
-    )
+        picked = ranked_quantiles(hours, ["zone_id", "month"], "hydro_mw", (quantile,), ("cap",), approx_accuracy)
+        caps = picked.join(counts, ["zone_id", "month"]).select(
+            "zone_id", "month", F.col("cap").cast("int").alias("hydro_seasonal_max_mw"), "hours"
+        )
     return caps.select(
         "zone_id", "month", month_name("month").alias("month_name"), "hydro_seasonal_max_mw", "hours"
     )

@@ -7,11 +7,12 @@ bounded per-group state. The ``*_approx`` variants use a quantile sketch for lon
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import pair_count, pearson, ratio_pct
 from gridmeld.params import DEFAULT_MODEL, FUEL_COLUMNS, ModelParams
+from gridmeld.session import small_side
 
 KEYS = ("zone_id",)
 HEATMAP_METRICS = ("nuclear_share_pct", "gas_share_pct", "avg_price")
@@ -24,6 +25,8 @@ PRICE_QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 QUANTILE_NAMES = ("p10", "p25", "p50", "p75", "p90")
 # Sketch accuracy of the approximate percentiles: rank error at most 1/accuracy of the group.
 APPROX_ACCURACY = 10_000
+# Below this many values one rank exceeds 1 % of a group, so the nearest rank is taken exactly.
+SKETCH_MIN_VALUES = 200
 
 
 def month_hour_heatmap(rows: DataFrame, keys=KEYS) -> DataFrame:
@@ -111,20 +114,44 @@ def hourly_price_distribution(rows: DataFrame, keys=KEYS) -> DataFrame:
     return dist.select(*keys, "hour", *_quantile_columns(F.col("q")), "mean")
 
 
+def ranked_quantiles(
+    values: DataFrame, keys: list[str], value: str, quantiles, names, accuracy: int = APPROX_ACCURACY
+) -> DataFrame:
+    """Per group, for each quantile ``q`` an observed value ranked close to ``q (n - 1)``.
+
+    Large groups use Spark's quantile sketch (rank error within ``n / accuracy`` plus one
+    rank). A group of fewer than ``SKETCH_MIN_VALUES`` values, where one rank is more than 1 %
+    of the group, instead takes the value at the nearest rank, from a window over that small
+    group. Group sizes come from one aggregate, broadcast back when their number allows.
+    """
+    v = F.col(value)
+    present = values.where(v.isNotNull())
+    sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    tagged = present.join(small_side(sizes), keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(v)) - 1
+    few = tagged.where(F.col("n") < SKETCH_MIN_VALUES).withColumn("rank0", rank)
+    exact = few.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("rank0") == F.round((F.col("n") - 1) * F.lit(q)), v)).alias(name)
+        for q, name in zip(quantiles, names)
+    ])
+    many = tagged.where(F.col("n") >= SKETCH_MIN_VALUES).groupBy(*keys).agg(
+        F.percentile_approx(v, list(quantiles), accuracy).alias("q")
+    )
+    sketched = many.select(*keys, *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
+    return exact.unionByName(sketched)
+
+
 def hourly_price_distribution_approx(
     rows: DataFrame, accuracy: int = APPROX_ACCURACY, keys=KEYS
 ) -> DataFrame:
-    """Sketch-based price percentiles (each a price of the group) and the exact mean."""
-    price = F.col("actual_price").cast("double")
-    dist = (
-        rows.where(F.col("actual_price").isNotNull())
-        .groupBy(*keys, "hour")
-        .agg(
-            F.percentile_approx(price, [*PRICE_QUANTILES], accuracy).alias("q"),
-            F.avg("actual_price").cast("double").alias("mean"),
-        )
+    """Price percentiles that are observed prices ranked within 1 % of the group, and the mean."""
+    prices = rows.where(F.col("actual_price").isNotNull()).select(
+        *keys, "hour", F.col("actual_price").cast("double").alias("price"), "actual_price"
     )
-    return dist.select(*keys, "hour", *_quantile_columns(F.col("q")), "mean")
+    group = [*keys, "hour"]
+    q = ranked_quantiles(prices, group, "price", PRICE_QUANTILES, QUANTILE_NAMES, accuracy)
+    means = prices.groupBy(*group).agg(F.avg("actual_price").cast("double").alias("mean"))
+    return q.join(means, group).select(*group, *QUANTILE_NAMES, "mean")
 
 
 def capacity_factor(rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS) -> DataFrame:
