@@ -27,16 +27,15 @@ PRICE_VALUES = ("hoep",)
 class FeedLoad:
     """Everything one feed's load produces, all lazy.
 
-    ``files``: every landed file of the feed; ``parsed``: parsed rows; ``verdicts``: one row per file with ``accepted``; ``offered``:
-    parsed rows of accepted files; ``winners``: new stored rows, with the winning
-    ``file_path``; ``rows``: the rows to append, in the stored table's columns.
+    ``files``: every landed file of the feed; ``parsed``: its parsed rows; ``verdicts``: one row per file with ``accepted``
+    and the file's parsed row count in ``offered``; ``winners``: new stored rows with the
+    winning ``file_path``; ``rows``: the rows to append, in the stored table's columns.
     """
 
     feed: str
     files: DataFrame
     parsed: DataFrame
     verdicts: DataFrame
-    offered: DataFrame
     winners: DataFrame
     rows: DataFrame
 
@@ -56,9 +55,13 @@ def insert_if_absent(
 
 
 def accepted_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Parsed rows of accepted files only: nothing of a rejected file is loaded."""
+    """Parsed rows of accepted files only: nothing of a rejected file is loaded.
+
+    The verdict list has one row per file; adaptive execution broadcasts it once its real size
+    is known, and shuffles it when there are too many files for that.
+    """
     ok = verdicts.where(F.col("accepted")).select("file_path")
-    return parsed.join(small_side(ok), "file_path", "left_semi")
+    return parsed.join(ok, "file_path", "left_semi")
 
 
 def _with_load_time(winners: DataFrame, values: tuple[str, ...]) -> DataFrame:
@@ -69,38 +72,41 @@ def _with_load_time(winners: DataFrame, values: tuple[str, ...]) -> DataFrame:
 
 def load_generation(days: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows) -> FeedLoad:
     hours = parse.generation_hours(days)
-    verdicts = validate.validate_generation(days, hours, min_rows)
-    offered = accepted_rows(hours, verdicts)
+    verdicts = validate.validate_generation(days, hours, min_rows).withColumn("offered", F.col("hours"))
     order = ("source_year", "landed_at", "file_path", "element_index", "hour_index")
-    winners = insert_if_absent(offered, stored, order, GEN_VALUES)
-    return FeedLoad("generation", validate.report_files(days), hours, verdicts, offered, winners, _with_load_time(winners, GEN_VALUES))
+    winners = insert_if_absent(accepted_rows(hours, verdicts), stored, order, GEN_VALUES)
+    return FeedLoad("generation", validate.report_files(days), hours, verdicts, winners,
+                    _with_load_time(winners, GEN_VALUES))
 
 
 def load_demand(lines: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows) -> FeedLoad:
     parsed = parse.demand_hours(lines)
-    verdicts = validate.validate_demand(parsed, min_rows)
-    offered = accepted_rows(parsed, verdicts)
+    verdicts = validate.validate_demand(parsed, min_rows).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    winners = insert_if_absent(offered.where(F.col("datetime").isNotNull()), stored, order, DEMAND_VALUES)
-    return FeedLoad("demand", validate.report_files(lines), parsed, verdicts, offered, winners, _with_load_time(winners, DEMAND_VALUES))
+    winners = insert_if_absent(
+        accepted_rows(parsed, verdicts).where(F.col("datetime").isNotNull()), stored, order, DEMAND_VALUES
+    )
+    return FeedLoad("demand", validate.report_files(lines), parsed, verdicts, winners,
+                    _with_load_time(winners, DEMAND_VALUES))
 
 
 def load_price(lines: DataFrame, stored: DataFrame, params: IngestParams = DEFAULT_INGEST) -> FeedLoad:
     parsed = parse.price_hours(lines)
-    verdicts = validate.validate_price(parsed, params)
-    offered = accepted_rows(parsed, verdicts)
+    verdicts = validate.validate_price(parsed, params).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    winners = insert_if_absent(offered.where(F.col("datetime").isNotNull()), stored, order, PRICE_VALUES)
-    return FeedLoad("price", validate.report_files(lines), parsed, verdicts, offered, winners, _with_load_time(winners, PRICE_VALUES))
+    winners = insert_if_absent(
+        accepted_rows(parsed, verdicts).where(F.col("datetime").isNotNull()), stored, order, PRICE_VALUES
+    )
+    return FeedLoad("price", validate.report_files(lines), parsed, verdicts, winners,
+                    _with_load_time(winners, PRICE_VALUES))
 
 
 def load_report(load: FeedLoad) -> DataFrame:
     """Per accepted file: rows offered, inserted as new hours, and skipped."""
-    offered = load.offered.groupBy("file_path").agg(F.count(F.lit(1)).alias("offered"))
     inserted = load.winners.groupBy("file_path").agg(F.count(F.lit(1)).alias("inserted"))
-    files = load.verdicts.where(F.col("accepted")).select("file_path", "zone_id", "source_year")
-    out = files.join(offered, "file_path", "left").join(inserted, "file_path", "left")
-    off = F.coalesce(F.col("offered"), F.lit(0)).cast("long")
+    files = load.verdicts.where(F.col("accepted")).select("file_path", "zone_id", "source_year", "offered")
+    out = files.join(inserted, "file_path", "left")
+    off = F.col("offered").cast("long")
     ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("long")
     return out.select(
         F.lit(load.feed).alias("feed"), "file_path", "zone_id", "source_year",
@@ -111,22 +117,20 @@ def load_report(load: FeedLoad) -> DataFrame:
 def feed_summary(load: FeedLoad, inserted_rows: DataFrame | None = None) -> DataFrame:
     """One row for the feed: batches, rejected batches, rows offered and rows inserted.
 
-    A file without any data line has no verdict row and counts as rejected. The four counts
-    come from one union of unit rows and one aggregate.
+    A file without any data line has no verdict row and counts as rejected. The counts come
+    from one union of per-file and per-row unit rows and one aggregate.
     """
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    ok = load.verdicts.where(F.col("accepted")).select("file_path", F.lit(True).alias("ok"))
+    ok = load.verdicts.where(F.col("accepted")).select("file_path", F.col("offered").cast("long").alias("o"))
     files = load.files.select("file_path").join(ok, "file_path", "left")
     inserted = load.winners if inserted_rows is None else inserted_rows
     parts = [
-        files.select(one.alias("b"), F.when(F.col("ok").isNull(), one).otherwise(zero).alias("r"),
-                     zero.alias("o"), zero.alias("i")),
-        load.offered.select(zero.alias("b"), zero.alias("r"), one.alias("o"), zero.alias("i")),
+        files.select(one.alias("b"), F.when(F.col("o").isNull(), one).otherwise(zero).alias("r"),
+                     F.coalesce(F.col("o"), zero).alias("o"), zero.alias("i")),
         inserted.select(zero.alias("b"), zero.alias("r"), zero.alias("o"), one.alias("i")),
     ]
-    units = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    totals = units.groupBy(F.lit(load.feed).alias("feed")).agg(
+    units = parts[0].unionByName(parts[1])
+    return units.groupBy(F.lit(load.feed).alias("feed")).agg(
         *[F.coalesce(F.sum(c), zero).alias(name) for c, name in (
             ("b", "batches"), ("r", "batches_rejected"), ("o", "rows_offered"), ("i", "rows_inserted"))]
     )
-    return totals

@@ -1,32 +1,22 @@
 """Parsing of landed reports into typed rows.
 
 Generation reports arrive as nested days (day -> hours -> fuel readings); demand and price
-reports as CSV lines with text fields. Parsing is column work on each row: nested arrays are
-folded with higher-order functions, so counting or pivoting fuels needs no explode and no
-shuffle. Only the removal of copied rows (a whole file landed twice) shuffles.
+reports as CSV lines with text fields. Nested reports are exploded into flat rows that stay in
+whole-stage codegen; each hour's readings come from one input row, so per-hour aggregates
+combine before any shuffle. Rows landed twice (a whole file landed again) are identical, so
+copies are merged after parsing, on flat typed rows, never by shuffling the nested reports.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text
 from gridmeld.params import FUEL_COLUMNS, FUELS
-from gridmeld.schemas import FUEL_READING
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
-
-
-def distinct_days(days: DataFrame) -> DataFrame:
-    """Report days with copies removed: rows equal in (file_path, element_index) are copies."""
-    return days.dropDuplicates(["file_path", "element_index"])
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Report lines with copies removed: rows equal in (file_path, line_no) are copies."""
-    return lines.dropDuplicates(["file_path", "line_no"])
+_LINE = ("file_path", "line_no", "zone_id", "source_year", "landed_at")
 
 
 def is_known_fuel(reading: Column) -> Column:
@@ -42,51 +32,50 @@ def is_valid_reading(reading: Column) -> Column:
     return is_known_fuel(reading) & F.coalesce(has_output(reading), F.lit(False))
 
 
-def fuel_outputs(readings: Column) -> list[Column]:
-    """Six MW columns from an hour's readings: the last valid reading of each fuel, else 0.
+def _dated_days(days: DataFrame) -> DataFrame:
+    return days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
 
-    One fold over the array carries all six values, replacing a value whenever a later valid
-    reading of that fuel appears.
-    """
-    init = F.struct(*[F.lit(0).alias(c) for c in FUEL_COLUMNS])
 
-    def step(acc: Column, r: Column) -> Column:
-        valid = F.coalesce(has_output(r), F.lit(False))
-        return F.struct(*[
-            F.when(valid & F.coalesce(r["fuel"] == fuel, F.lit(False)), r["energy_value"]["output"])
-            .otherwise(acc[c]).alias(c)
-            for fuel, c in zip(FUELS, FUEL_COLUMNS)
-        ])
+def _last_valid(fuel: str) -> Column:
+    """Output of the hour's last valid reading of ``fuel`` (NULL when there is none)."""
+    r = F.col("r")
+    hit = F.coalesce(has_output(r), F.lit(False)) & F.coalesce(r["fuel"] == fuel, F.lit(False))
+    return F.max_by(F.when(hit, r["energy_value"]["output"]), F.when(hit, F.col("rpos")))
 
-    folded = F.aggregate(readings, init, step)
-    return [F.coalesce(folded[c], F.lit(0)).alias(c) for c in FUEL_COLUMNS]
 
+HOUR_COLUMNS = (
+    "file_path", "element_index", "hour_index", "zone_id", "source_year", "landed_at", "datetime",
+)
 
-def generation_hours(days: DataFrame) -> DataFrame:
-    """One row per reported hour with six fuel columns.
 
-    Days whose ``day`` is not ``yyyy-MM-dd`` and hours without ``hour`` are dropped. The
-    timestamp is the day's midnight plus (hour - 1) hours, without time zone.
+def generation_hours(days: DataFrame) -> DataFrame:
+    """One row per reported hour with six fuel columns, copies removed.
+
+    Days whose ``day`` is not ``yyyy-MM-dd`` and hours without ``hour`` are dropped; the
+    timestamp is the day's midnight plus (hour - 1) hours, without time zone. Readings are
+    exploded (an hour without readings keeps one empty reading) and one grouped aggregate per
+    hour both picks each fuel's last valid reading (``max_by`` on its position) and merges the
+    identical copies of a file landed twice. All readings of an hour come from one input row,
+    so the aggregate combines them before the shuffle and only one row per hour moves.
     """
-    dated = distinct_days(days).withColumn("day_start", parse_day("day")).where(
-        F.col("day_start").isNotNull()
-    )
-    hours = dated.select(
-        *_FILE, "element_index", "day_start",
-        F.posexplode("hourly_data").alias("pos", "h"),
+    hours = _dated_days(days).select(
+        "file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start",
+        F.posexplode("hourly_data").alias("hpos", "h"),
     ).where(F.col("h.hour").isNotNull())
-    return hours.select(
-        "file_path", "element_index", (F.col("pos") + 1).alias("hour_index"),
+    readings = hours.select(
+        "file_path", "element_index", (F.col("hpos") + 1).alias("hour_index"),
         "zone_id", "source_year", "landed_at",
         hour_ending(F.col("day_start"), F.col("h.hour")).alias("datetime"),
-        *fuel_outputs(F.col("h.fuel_total")),
+        F.posexplode_outer("h.fuel_total").alias("rpos", "r"),
     )
+    picked = readings.groupBy(*HOUR_COLUMNS).agg(*[_last_valid(f).alias(c) for f, c in zip(FUELS, FUEL_COLUMNS)])
+    return picked.select(*HOUR_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in FUEL_COLUMNS])
 
 
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
     hours = (
-        distinct_days(days).where(F.col("day").isNotNull())
+        days.where(F.col("day").isNotNull())
         .select("file_path", "element_index", "zone_id", "source_year", "day",
                 F.posexplode("hourly_data").alias("hpos", "h"))
         .where(F.col("h.hour").isNotNull())
@@ -100,7 +89,7 @@ def generation_readings(days: DataFrame) -> DataFrame:
         "file_path", "element_index", "hour_index", (F.col("rpos") + 1).alias("reading_index"),
         "zone_id", "source_year", "day", "hour",
         F.col("r.fuel").alias("fuel"), F.col("r.energy_value.output").alias("output_mw"),
-    )
+    ).distinct()
 
 
 def _size0(arr: Column) -> Column:
@@ -109,16 +98,15 @@ def _size0(arr: Column) -> Column:
 
 def dropped_hour_counts(days: DataFrame) -> DataFrame:
     """Per file: day elements, days without a usable day, hour elements, hours without hour."""
-    d = distinct_days(days)
     day_ok = parse_day("day").isNotNull()
     hours = F.col("hourly_data")
     no_hour = F.filter(hours, lambda h: h.isNull() | h["hour"].isNull())
-    per_row = d.select(
-        "file_path", "zone_id", "source_year",
+    per_row = days.select(
+        "file_path", "element_index", "zone_id", "source_year",
         F.when(day_ok, 0).otherwise(1).alias("day_dropped"),
         F.when(day_ok, _size0(hours)).otherwise(0).alias("hour_elements"),
         F.when(day_ok, _size0(no_hour)).otherwise(0).alias("hours_dropped"),
-    )
+    ).distinct()
     out = per_row.groupBy("file_path").agg(
         F.min("zone_id").alias("zone_id"), F.min("source_year").alias("source_year"),
         F.count(F.lit(1)).alias("day_elements"),
@@ -132,44 +120,50 @@ def dropped_hour_counts(days: DataFrame) -> DataFrame:
 def ignored_readings(days: DataFrame) -> DataFrame:
     """Per file: readings, unknown or mis-cased fuels, missing values, and overridden repeats.
 
-    Days without ``day`` and hours without ``hour`` contribute nothing. Each hour's counts
-    come from array functions on the row; only per-file sums shuffle.
+    Days without ``day`` and hours without ``hour`` contribute nothing. Readings are exploded to
+    compact flag rows (copies merged by a whole-row distinct); a valid reading is overridden
+    when its fuel has a later valid reading in the same hour, so each (hour, fuel) group of n
+    valid readings adds n - 1.
     """
-    d = distinct_days(days)
-    hours = F.when(
-        F.col("day").isNotNull(), F.filter(F.col("hourly_data"), lambda h: h["hour"].isNotNull())
-    )
+    hours = days.where(F.col("day").isNotNull()).select(
+        "file_path", "element_index", F.posexplode("hourly_data").alias("hpos", "h")
+    ).where(F.col("h.hour").isNotNull())
+    r = F.col("r")
+    flags = hours.select(
+        "file_path", "element_index", "hpos", F.posexplode("h.fuel_total").alias("rpos", "r")
+    ).select(
+        "file_path", "element_index", "hpos", "rpos", r["fuel"].alias("fuel"),
+        is_known_fuel(r).alias("known"), F.coalesce(has_output(r), F.lit(False)).alias("has_value"),
+    ).distinct()
     zero = F.lit(0).cast("long")
-    init = F.struct(zero.alias("readings"), zero.alias("unknown"), zero.alias("missing"), zero.alias("overridden"))
-
-    def step(acc: Column, h: Column) -> Column:
-        rs = F.coalesce(h["fuel_total"], F.array().cast(T.ArrayType(FUEL_READING)))
-        valid = F.filter(rs, is_valid_reading)
-        unknown = F.filter(rs, lambda r: ~is_known_fuel(r))
-        missing = F.filter(rs, lambda r: is_known_fuel(r) & ~F.coalesce(has_output(r), F.lit(False)))
-        repeats = F.size(valid) - F.size(F.array_distinct(F.transform(valid, lambda r: r["fuel"])))
-        return F.struct(
-            (acc["readings"] + F.size(rs)).alias("readings"),
-            (acc["unknown"] + F.size(unknown)).alias("unknown"),
-            (acc["missing"] + F.size(missing)).alias("missing"),
-            (acc["overridden"] + repeats).alias("overridden"),
-        )
-
-    per_row = d.select("file_path", "zone_id", F.aggregate(hours, init, step).alias("c"))
-    return per_row.groupBy("file_path").agg(
-        F.min("zone_id").alias("zone_id"),
-        *[F.coalesce(F.sum(f"c.{k}"), zero).cast("long").alias(name) for k, name in (
-            ("readings", "readings"), ("unknown", "unknown_fuel"),
-            ("missing", "missing_value"), ("overridden", "overridden"),
-        )],
+    per_file = flags.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(~F.col("known"), 1)).alias("unknown_fuel"),
+        F.count(F.when(F.col("known") & ~F.col("has_value"), 1)).alias("missing_value"),
+    )
+    repeats = (
+        flags.where(F.col("known") & F.col("has_value"))
+        .groupBy("file_path", "element_index", "hpos", "fuel").agg((F.count(F.lit(1)) - 1).alias("extra"))
+        .groupBy("file_path").agg(F.sum("extra").alias("overridden"))
+    )
+    files = days.groupBy("file_path").agg(F.min("zone_id").alias("zone_id"))
+    out = files.join(per_file, "file_path", "left").join(repeats, "file_path", "left")
+    return out.select(
+        "file_path", "zone_id",
+        *[F.coalesce(F.col(c), zero).cast("long").alias(c)
+          for c in ("readings", "unknown_fuel", "missing_value", "overridden")],
     )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that carry data: not a preamble (leading backslash), header or blank-date line."""
+def _data_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct lines that carry data: not a preamble (leading backslash), header or blank date.
+
+    Copies are merged on the raw text before parsing; the parse then runs in the partitions
+    after that shuffle rather than in the scan's.
+    """
     d = F.col("col_date")
     skip = d.isNull() | (F.trim(d) == "") | d.startswith("\\") | (F.lower(F.trim(d)) == "date")
-    return distinct_lines(lines).where(~skip)
+    return lines.where(~skip).select(*_LINE, *columns).distinct()
 
 
 def _line_datetime() -> Column:
@@ -178,7 +172,7 @@ def _line_datetime() -> Column:
 
 def demand_hours(lines: DataFrame) -> DataFrame:
     """Typed demand rows; ``parse_ok`` when the hour and both demands parsed."""
-    df = _data_lines(lines).select(
+    df = _data_lines(lines, ("col_date", "col_hour", "col_market_demand", "col_ontario_demand")).select(
         "file_path", "line_no", *_FILE[1:],
         _line_datetime().alias("datetime"),
         parse_int_text("col_ontario_demand").alias("ontario_demand_mw"),
@@ -190,7 +184,7 @@ def demand_hours(lines: DataFrame) -> DataFrame:
 
 def price_hours(lines: DataFrame) -> DataFrame:
     """Typed price rows; commas stripped, unparsable prices NULL, ``parse_ok`` on the hour."""
-    df = _data_lines(lines).select(
+    df = _data_lines(lines, ("col_date", "col_hour", "col_hoep")).select(
         "file_path", "line_no", *_FILE[1:],
         _line_datetime().alias("datetime"),
         parse_price_text("col_hoep").alias("hoep"),

@@ -20,7 +20,11 @@ def report_files(report: DataFrame) -> DataFrame:
 
 
 def validate_generation(days: DataFrame, hours: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows) -> DataFrame:
-    """Hour count against ``min_rows``; non-positive nuclear hours warn but never reject."""
+    """Hour count against ``min_rows``; non-positive nuclear hours warn but never reject.
+
+    ``hours`` are the file's parsed hours (``parse.generation_hours``); every landed file gets a
+    verdict, a file without any usable hour having 0 hours.
+    """
     n = F.col("nuclear_mw")
     stats = hours.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("hours"),
