@@ -108,3 +108,12 @@ def whole_days_between(start_ntz: str | Column, end_utc: str | Column) -> Column
     """Whole days, rounded down, from a UTC wall-clock TIMESTAMP_NTZ to an instant (TIMESTAMP)."""
     diff = F.unix_micros(col(end_utc)) - ntz_epoch_micros(start_ntz)
     return F.floor(diff / F.lit(86_400_000_000)).cast("int")
+
+
+def ntz_literal(ts) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime or ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Going through text keeps the session time zone out of it.
+    """
+    text = ts.isoformat(sep=" ") if hasattr(ts, "isoformat") else str(ts)
+    return F.lit(text).cast("timestamp_ntz")

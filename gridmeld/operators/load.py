@@ -8,7 +8,7 @@ the anti-join against stored keys shuffles on the same key, reusing that partiti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ class FeedLoad:
     verdicts: DataFrame
     winners: DataFrame
     rows: DataFrame
+    order: tuple[str, ...] = ()
+    values: tuple[str, ...] = ()
+
+    def against(self, stored: DataFrame) -> FeedLoad:
+        """The same parsed rows and verdicts, loaded against another view of the stored table."""
+        winners = insert_if_absent(_candidates(self.feed, self.parsed, self.verdicts), stored, self.order, self.values)
+        return replace(self, winners=winners, rows=_with_load_time(winners, self.values))
 
 
 def first_wins(candidates: DataFrame, order: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
@@ -70,35 +77,50 @@ def _with_load_time(winners: DataFrame, values: tuple[str, ...]) -> DataFrame:
     )
 
 
-def load_generation(days: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows) -> FeedLoad:
-    hours = parse.generation_hours(days)
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _candidates(feed: str, parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    candidates = accepted_rows(parsed, verdicts)
+    if feed != "generation":
+        candidates = candidates.where(F.col("datetime").isNotNull())
+    return candidates
+
+
+def _feed_load(feed, files, parsed, verdicts, stored, order, values, keep) -> FeedLoad:
+    verdicts = keep(verdicts)
+    winners = insert_if_absent(_candidates(feed, parsed, verdicts), stored, order, values)
+    return FeedLoad(feed, keep(files), parsed, verdicts, winners, _with_load_time(winners, values), order, values)
+
+
+def load_generation(
+    days: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows, keep=_same
+) -> FeedLoad:
+    """The generation load. ``keep`` (for instance ``session.cut_lineage``) is applied to the
+    parsed hours, the file list and the verdicts, so a writing job parses the reports once."""
+    hours = keep(parse.generation_hours(days))
     verdicts = validate.validate_generation(days, hours, min_rows).withColumn("offered", F.col("hours"))
     order = ("source_year", "landed_at", "file_path", "element_index", "hour_index")
-    winners = insert_if_absent(accepted_rows(hours, verdicts), stored, order, GEN_VALUES)
-    return FeedLoad("generation", validate.report_files(days), hours, verdicts, winners,
-                    _with_load_time(winners, GEN_VALUES))
+    return _feed_load("generation", validate.report_files(days), hours, verdicts, stored, order, GEN_VALUES, keep)
 
 
-def load_demand(lines: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows) -> FeedLoad:
-    parsed = parse.demand_hours(lines)
+def load_demand(
+    lines: DataFrame, stored: DataFrame, min_rows: int = DEFAULT_INGEST.min_rows, keep=_same
+) -> FeedLoad:
+    parsed = keep(parse.demand_hours(lines))
     verdicts = validate.validate_demand(parsed, min_rows).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    winners = insert_if_absent(
-        accepted_rows(parsed, verdicts).where(F.col("datetime").isNotNull()), stored, order, DEMAND_VALUES
-    )
-    return FeedLoad("demand", validate.report_files(lines), parsed, verdicts, winners,
-                    _with_load_time(winners, DEMAND_VALUES))
+    return _feed_load("demand", validate.report_files(lines), parsed, verdicts, stored, order, DEMAND_VALUES, keep)
 
 
-def load_price(lines: DataFrame, stored: DataFrame, params: IngestParams = DEFAULT_INGEST) -> FeedLoad:
-    parsed = parse.price_hours(lines)
+def load_price(
+    lines: DataFrame, stored: DataFrame, params: IngestParams = DEFAULT_INGEST, keep=_same
+) -> FeedLoad:
+    parsed = keep(parse.price_hours(lines))
     verdicts = validate.validate_price(parsed, params).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    winners = insert_if_absent(
-        accepted_rows(parsed, verdicts).where(F.col("datetime").isNotNull()), stored, order, PRICE_VALUES
-    )
-    return FeedLoad("price", validate.report_files(lines), parsed, verdicts, winners,
-                    _with_load_time(winners, PRICE_VALUES))
+    return _feed_load("price", validate.report_files(lines), parsed, verdicts, stored, order, PRICE_VALUES, keep)
 
 
 def load_report(load: FeedLoad) -> DataFrame:

@@ -14,12 +14,12 @@ re-read the table they describe.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmeld.functions.columns import in_years, ntz_literal
 from gridmeld.operators import load, marts
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, IngestParams, ModelParams
 from gridmeld.session import cut_lineage, scratch_path, small_side
@@ -58,14 +58,15 @@ def ingest_feeds(
 ) -> DataFrame:
     """Load the three feeds into the store's stored tables and return one summary row per feed.
 
-    Each feed's new rows are checkpointed (cutting lineage to the stored table), counted, and
-    only then appended.
+    Parsed rows and verdicts are checkpointed, so each report is parsed once; each feed's new
+    rows are checkpointed too (cutting lineage to the stored table), counted, and only then
+    appended.
     """
     reports, store = GridTables(spark, reports_root), GridTables(spark, store_root)
     loads = [
-        load.load_generation(reports.gen_report_days, store.stored_generation, params.min_rows),
-        load.load_demand(reports.demand_report_lines, store.stored_demand, params.min_rows),
-        load.load_price(reports.price_report_lines, store.stored_price, params),
+        load.load_generation(reports.gen_report_days, store.stored_generation, params.min_rows, keep=cut_lineage),
+        load.load_demand(reports.demand_report_lines, store.stored_demand, params.min_rows, keep=cut_lineage),
+        load.load_price(reports.price_report_lines, store.stored_price, params, keep=cut_lineage),
     ]
     targets = {"generation": "stored_generation", "demand": "stored_demand", "price": "stored_price"}
     summaries = []
@@ -118,16 +119,10 @@ def export_mart_parquet(spark: SparkSession, root: str, export_root: str | None
     return export_mart(spark, mart, export_root or scratch_path(spark, "export"))
 
 
-def _ntz_literal(ts) -> F.Column:
-    """A TIMESTAMP_NTZ literal from a naive datetime or ``yyyy-MM-dd HH:mm:ss`` text."""
-    text = ts.isoformat(sep=" ") if isinstance(ts, dt.datetime) else str(ts)
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def touched_zone_years(tables: GridTables, since) -> DataFrame:
     """(zone, year) pairs whose stored generation, demand or price rows loaded after ``since``."""
     parts = [
-        df.where(F.col("loaded_at") > _ntz_literal(since))
+        df.where(F.col("loaded_at") > ntz_literal(since))
         .select("zone_id", F.year("datetime").alias("year"))
         for df in (tables.stored_generation, tables.stored_demand, tables.stored_price)
     ]
@@ -145,10 +140,16 @@ def refresh_mart_years(
     """
     t = GridTables(spark, store_root)
     target = mart_path or Store(store_root).fact_counterfactual
-    touched = small_side(cut_lineage(touched_zone_years(t, since)))
+    touched = cut_lineage(touched_zone_years(t, since))
+    years = touched.agg(F.min("year"), F.max("year")).first()
+    if years[0] is None:
+        nothing = [df.where(F.lit(False)) for df in (t.stored_generation, t.stored_demand, t.stored_price)]
+        return marts.fact_counterfactual(*nothing, t.hydro_caps, params)
+    keys = small_side(touched)
 
     def restrict(df: DataFrame) -> DataFrame:
-        return df.join(touched, (df.zone_id == touched.zone_id) & (F.year(df.datetime) == touched.year), "left_semi")
+        ranged = df.where(in_years("datetime", years[0], years[1]))
+        return ranged.join(keys, (ranged.zone_id == keys.zone_id) & (F.year(ranged.datetime) == keys.year), "left_semi")
 
     mart = marts.fact_counterfactual(
         restrict(t.stored_generation), restrict(t.stored_demand), restrict(t.stored_price), t.hydro_caps, params

@@ -7,14 +7,17 @@ rejected files, insert only keys not stored yet) and appends the new hours.
 
 Progress lives in the checkpoint folder, so a stopped job resumes with the next unread files.
 A micro-batch replayed after a failure re-checks the stored keys and appends only what is
-still missing, so every hour is inserted at most once.
+still missing, so every hour is inserted at most once. Only stored rows inside the batch's
+datetime range are read for that check, so Parquet skips the rest of the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmeld.functions.columns import ntz_literal
 from gridmeld.operators import load
 from gridmeld.params import DEFAULT_INGEST, IngestParams
 from gridmeld.schemas import TABLE_SCHEMAS
@@ -29,11 +32,12 @@ FEEDS = {
 
 
 def _feed_load(feed: str, batch: DataFrame, stored: DataFrame, params: IngestParams) -> load.FeedLoad:
+    """The feed's load of one micro-batch, with parsed rows and verdicts checkpointed."""
     if feed == "generation":
-        return load.load_generation(batch, stored, params.min_rows)
+        return load.load_generation(batch, stored, params.min_rows, keep=cut_lineage)
     if feed == "demand":
-        return load.load_demand(batch, stored, params.min_rows)
-    return load.load_price(batch, stored, params)
+        return load.load_demand(batch, stored, params.min_rows, keep=cut_lineage)
+    return load.load_price(batch, stored, params, keep=cut_lineage)
 
 
 def load_batch(
@@ -42,7 +46,12 @@ def load_batch(
     """Load one micro-batch of report rows into the stored table at ``stored_path``."""
     _, stored_name = FEEDS[feed]
     stored = spark.read.schema(TABLE_SCHEMAS[stored_name]).parquet(stored_path)
-    new_rows = cut_lineage(_feed_load(feed, batch, stored, params).rows)
+    fl = _feed_load(feed, batch, stored, params)
+    bounds = fl.parsed.agg(F.min("datetime"), F.max("datetime")).first()
+    if bounds[0] is None:
+        return 0
+    window = F.col("datetime").between(ntz_literal(bounds[0]), ntz_literal(bounds[1]))
+    new_rows = cut_lineage(fl.against(stored.where(window)).rows)
     sink.append_rows(new_rows, stored_path)
     return new_rows.count()
 
