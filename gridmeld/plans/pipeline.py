@@ -109,6 +109,17 @@ def ingest_all_feeds_into(
     return summary
 
 
+def read_mart_export(spark: SparkSession, export_root: str, year_from: int = 2015, year_to: int = 2024) -> DataFrame:
+    """The newest published export for analysis: calendar parts added, an inclusive year range.
+
+    The range is a filter on the export's ``year`` partition column, so only those year
+    folders are read.
+    """
+    export = sink.read_published(spark, export_root)
+    rows = export.where(F.col("year").between(year_from, year_to))
+    return rows.select(*marts.MART_COLUMNS, "year", F.month("datetime").alias("month"), F.hour("datetime").alias("hour"))
+
+
 def export_mart_parquet(spark: SparkSession, root: str, export_root: str | None = None) -> DataFrame:
     """Export the counterfactual mart of the stored tables under ``root``.
 

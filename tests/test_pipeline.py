@@ -3,6 +3,8 @@ a full rebuild."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import tempfile
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmeld.operators import marts
 from gridmeld.params import IngestParams
-from gridmeld.plans import ingest, pipeline
+from gridmeld.plans import ingest, pipeline, views
 from gridmeld.sinks import parquet as sink
 from gridmeld.sources.tables import GridTables, read_table, table_path
 from tests.compare import assert_same_rows
@@ -113,3 +115,23 @@ def test_refresh_matches_full_rebuild(spark):
     assert_same_rows(rebuilt, want)
     stored = spark.read.parquet(pipeline.Store(store).fact_counterfactual).select(*marts.MART_COLUMNS)
     assert_same_rows(stored, [tuple(r) for r in full.collect()])
+
+
+def test_export_reads_back_as_analysis_rows(spark, ingested):
+    _, store, _ = ingested
+    rows = pipeline.read_mart_export(spark, pipeline.Store(store).export, 2015, 2024)
+    t = GridTables(spark, store)
+    lazy = marts.analysis_rows(t.stored_generation, t.stored_demand, t.stored_price, t.hydro_caps, 2015, 2024)
+    assert_same_rows(rows, [tuple(r) for r in lazy.select(*rows.columns).collect()])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+
+
+def test_views_answer_sql(spark):
+    root = data_dir("sf0.01")
+    names = views.register_views(spark, root)
+    assert set(names) == {"stg_generation", "stg_demand", "stg_price", "fact_grid_demand", "fact_counterfactual"}
+    n = spark.sql("SELECT count(*) FROM fact_counterfactual WHERE gas_fill_mw >= 0").first()[0]
+    assert n == read_table(spark, root, "stored_generation").count()
