@@ -120,38 +120,35 @@ def dropped_hour_counts(days: DataFrame) -> DataFrame:
 def ignored_readings(days: DataFrame) -> DataFrame:
     """Per file: readings, unknown or mis-cased fuels, missing values, and overridden repeats.
 
-    Days without ``day`` and hours without ``hour`` contribute nothing. Readings are exploded to
-    compact flag rows (copies merged by a whole-row distinct); a valid reading is overridden
-    when its fuel has a later valid reading in the same hour, so each (hour, fuel) group of n
-    valid readings adds n - 1.
+    Days without ``day`` and hours without ``hour`` contribute nothing. Each hour's counts come
+    from array functions on its readings (a valid reading is overridden when its fuel has a
+    later valid reading in the hour: valid readings minus distinct valid fuels). Copies of a
+    file landed twice give the same hour key with the same counts, so a grouped ``max`` per hour
+    merges them, combining map-side before the shuffle.
     """
     hours = days.where(F.col("day").isNotNull()).select(
-        "file_path", "element_index", F.posexplode("hourly_data").alias("hpos", "h")
+        "file_path", "element_index", "zone_id", F.posexplode("hourly_data").alias("hpos", "h")
     ).where(F.col("h.hour").isNotNull())
-    r = F.col("r")
-    flags = hours.select(
-        "file_path", "element_index", "hpos", F.posexplode("h.fuel_total").alias("rpos", "r")
-    ).select(
-        "file_path", "element_index", "hpos", "rpos", r["fuel"].alias("fuel"),
-        is_known_fuel(r).alias("known"), F.coalesce(has_output(r), F.lit(False)).alias("has_value"),
-    ).distinct()
-    zero = F.lit(0).cast("long")
-    per_file = flags.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(~F.col("known"), 1)).alias("unknown_fuel"),
-        F.count(F.when(F.col("known") & ~F.col("has_value"), 1)).alias("missing_value"),
-    )
-    repeats = (
-        flags.where(F.col("known") & F.col("has_value"))
-        .groupBy("file_path", "element_index", "hpos", "fuel").agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .groupBy("file_path").agg(F.sum("extra").alias("overridden"))
+    rs = F.col("h.fuel_total")
+    valid = F.filter(rs, is_valid_reading)
+
+    def size0(arr: Column) -> Column:
+        return F.coalesce(F.size(arr), F.lit(0))
+
+    per_hour = hours.select(
+        "file_path", "element_index", "hpos",
+        size0(rs).alias("readings"),
+        size0(F.filter(rs, lambda r: ~is_known_fuel(r))).alias("unknown_fuel"),
+        size0(F.filter(rs, lambda r: is_known_fuel(r) & ~F.coalesce(has_output(r), F.lit(False)))).alias("missing_value"),
+        (size0(valid) - size0(F.array_distinct(F.transform(valid, lambda r: r["fuel"])))).alias("overridden"),
     )
+    counts = ("readings", "unknown_fuel", "missing_value", "overridden")
+    merged = per_hour.groupBy("file_path", "element_index", "hpos").agg(*[F.max(c).alias(c) for c in counts])
+    per_file = merged.groupBy("file_path").agg(*[F.sum(c).alias(c) for c in counts])
     files = days.groupBy("file_path").agg(F.min("zone_id").alias("zone_id"))
-    out = files.join(per_file, "file_path", "left").join(repeats, "file_path", "left")
-    return out.select(
-        "file_path", "zone_id",
-        *[F.coalesce(F.col(c), zero).cast("long").alias(c)
-          for c in ("readings", "unknown_fuel", "missing_value", "overridden")],
+    zero = F.lit(0).cast("long")
+    return files.join(per_file, "file_path", "left").select(
+        "file_path", "zone_id", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in counts],
     )
 
 
