@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmeld.functions.columns import ntz_literal
 from gridmeld.operators import parse, validate
 from gridmeld.params import DEFAULT_INGEST, IngestParams
-from gridmeld.session import small_side
 
 KEY = ("zone_id", "datetime")
 GEN_VALUES = ("nuclear_mw", "gas_mw", "hydro_mw", "wind_mw", "solar_mw", "biofuel_mw")
@@ -47,6 +47,18 @@ class FeedLoad:
         return replace(self, winners=winners, rows=_with_load_time(winners, self.values))
 
 
+def stored_in_range(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Stored rows within the datetime range of the (checkpointed) parsed rows.
+
+    Only those keys can collide with the new rows, and the range reaches the Parquet scan, so
+    the anti-join reads a slice of the stored table instead of all of it.
+    """
+    lo, hi = parsed.agg(F.min("datetime"), F.max("datetime")).first()
+    if lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("datetime").between(ntz_literal(lo), ntz_literal(hi)))
+
+
 def first_wins(candidates: DataFrame, order: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
     """One row per key: the candidate smallest in ``order``, with its values and file."""
     payload = F.struct(*values, "source_year", "file_path")

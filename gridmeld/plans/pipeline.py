@@ -71,6 +71,7 @@ def ingest_feeds(
     targets = {"generation": "stored_generation", "demand": "stored_demand", "price": "stored_price"}
     summaries = []
     for feed_load in loads:
+        feed_load = feed_load.against(load.stored_in_range(getattr(store, targets[feed_load.feed]), feed_load.parsed))
         new_rows = cut_lineage(feed_load.rows)
         summaries.append(cut_lineage(load.feed_summary(feed_load, new_rows)))
         sink.append_rows(new_rows, Store(store_root).table(targets[feed_load.feed]))

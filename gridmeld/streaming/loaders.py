@@ -14,10 +14,8 @@ datetime range are read for that check, so Parquet skips the rest of the stored
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmeld.functions.columns import ntz_literal
 from gridmeld.operators import load
 from gridmeld.params import DEFAULT_INGEST, IngestParams
 from gridmeld.schemas import TABLE_SCHEMAS
@@ -47,11 +45,7 @@ def load_batch(
     _, stored_name = FEEDS[feed]
     stored = spark.read.schema(TABLE_SCHEMAS[stored_name]).parquet(stored_path)
     fl = _feed_load(feed, batch, stored, params)
-    bounds = fl.parsed.agg(F.min("datetime"), F.max("datetime")).first()
-    if bounds[0] is None:
-        return 0
-    window = F.col("datetime").between(ntz_literal(bounds[0]), ntz_literal(bounds[1]))
-    new_rows = cut_lineage(fl.against(stored.where(window)).rows)
+    new_rows = cut_lineage(fl.against(load.stored_in_range(stored, fl.parsed)).rows)
     sink.append_rows(new_rows, stored_path)
     return new_rows.count()
 

@@ -142,3 +142,12 @@ def test_plans_prune_years_and_broadcast_lookups(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(datetime), GreaterThanOrEqual(datetime" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_sketch_path_for_large_groups(spark):
+    # a made-up group of 5,000 prices, large enough for the quantile sketch
+    values = [((i * 7919) % 5000) / 100.0 for i in range(5000)]
+    df = spark.createDataFrame([(1, v) for v in values], "g INT, v DOUBLE")
+    out = profiles.ranked_quantiles(df, ["g"], "v", profiles.PRICE_QUANTILES, profiles.QUANTILE_NAMES).first()
+    for q, name in zip(profiles.PRICE_QUANTILES, profiles.QUANTILE_NAMES):
+        assert _rank_ok(values, q, out[name], 0.01), name
