@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text
 from gridmeld.params import FUEL_COLUMNS, FUELS
+from gridmeld.session import spread_over_cores
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
 _LINE = ("file_path", "line_no", "zone_id", "source_year", "landed_at")
@@ -33,7 +34,8 @@ def is_valid_reading(reading: Column) -> Column:
 
 
 def _dated_days(days: DataFrame) -> DataFrame:
-    return days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
+    dated = days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
+    return spread_over_cores(dated)
 
 
 def _last_valid(fuel: str) -> Column:
@@ -75,7 +77,7 @@ def generation_hours(days: DataFrame) -> DataFrame:
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
     hours = (
-        days.where(F.col("day").isNotNull())
+        spread_over_cores(days.where(F.col("day").isNotNull()))
         .select("file_path", "element_index", "zone_id", "source_year", "day",
                 F.posexplode("hourly_data").alias("hpos", "h"))
         .where(F.col("h.hour").isNotNull())
@@ -126,7 +128,7 @@ def ignored_readings(days: DataFrame) -> DataFrame:
     file landed twice give the same hour key with the same counts, so a grouped ``max`` per hour
     merges them, combining map-side before the shuffle.
     """
-    hours = days.where(F.col("day").isNotNull()).select(
+    hours = spread_over_cores(days.where(F.col("day").isNotNull())).select(
         "file_path", "element_index", "zone_id", F.posexplode("hourly_data").alias("hpos", "h")
     ).where(F.col("h.hour").isNotNull())
     rs = F.col("h.fuel_total")

@@ -50,3 +50,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    CPU-heavy parsing of a small input (one large row group, say) would otherwise run in one
+    or two tasks. Large inputs have far more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
