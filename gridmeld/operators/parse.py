@@ -35,7 +35,7 @@ def is_valid_reading(reading: Column) -> Column:
 
 def _dated_days(days: DataFrame) -> DataFrame:
     dated = days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
-    return spread_over_cores(dated)
+    return spread_over_cores(dated, "file_path", "element_index")
 
 
 def _last_valid(fuel: str) -> Column:
@@ -77,7 +77,7 @@ def generation_hours(days: DataFrame) -> DataFrame:
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
     hours = (
-        spread_over_cores(days.where(F.col("day").isNotNull()))
+        spread_over_cores(days.where(F.col("day").isNotNull()), "file_path", "element_index")
         .select("file_path", "element_index", "zone_id", "source_year", "day",
                 F.posexplode("hourly_data").alias("hpos", "h"))
         .where(F.col("h.hour").isNotNull())
@@ -128,7 +128,7 @@ def ignored_readings(days: DataFrame) -> DataFrame:
     file landed twice give the same hour key with the same counts, so a grouped ``max`` per hour
     merges them, combining map-side before the shuffle.
     """
-    hours = spread_over_cores(days.where(F.col("day").isNotNull())).select(
+    hours = spread_over_cores(days.where(F.col("day").isNotNull()), "file_path", "element_index").select(
         "file_path", "element_index", "zone_id", F.posexplode("hourly_data").alias("hpos", "h")
     ).where(F.col("h.hour").isNotNull())
     rs = F.col("h.fuel_total")

@@ -52,13 +52,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer input splits than the cluster has cores.
 
     CPU-heavy parsing of a small input (one large row group, say) would otherwise run in one
-    or two tasks. Large inputs have far more splits than cores and are left as they are.
+    or two tasks. Large inputs have far more splits than cores and are left as they are. Rows
+    are hash-partitioned on ``keys`` (a fine-grained row key), which needs no sort to stay
+    deterministic when a task is retried.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
