@@ -100,9 +100,21 @@ def _candidates(feed: str, parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return candidates
 
 
-def _feed_load(feed, files, parsed, verdicts, stored, order, values, keep) -> FeedLoad:
+def _feed_load(feed, files, parsed, verdicts, stored, order, values, keep, rule) -> FeedLoad:
+    """Assemble a feed's load.
+
+    When nothing is kept (a lazy plan), candidates are judged by the acceptance rule over a
+    per-file window of the parsed rows, so the reports are parsed once; when parsed rows and
+    verdicts are checkpointed, candidates semi-join the stored verdicts instead.
+    """
     verdicts = keep(verdicts)
-    winners = insert_if_absent(_candidates(feed, parsed, verdicts), stored, order, values)
+    if keep is _same:
+        candidates = validate.accepted_by_window(parsed, *rule)
+        if feed != "generation":
+            candidates = candidates.where(F.col("datetime").isNotNull())
+    else:
+        candidates = _candidates(feed, parsed, verdicts)
+    winners = insert_if_absent(candidates, stored, order, values)
     return FeedLoad(feed, keep(files), parsed, verdicts, winners, _with_load_time(winners, values), order, values)
 
 
@@ -114,7 +126,8 @@ def load_generation(
     hours = keep(parse.generation_hours(days))
     verdicts = validate.validate_generation(days, hours, min_rows).withColumn("offered", F.col("hours"))
     order = ("source_year", "landed_at", "file_path", "element_index", "hour_index")
-    return _feed_load("generation", validate.report_files(days), hours, verdicts, stored, order, GEN_VALUES, keep)
+    rule = (validate.generation_rule_stats(), lambda c: validate.generation_accepted(c, min_rows))
+    return _feed_load("generation", validate.report_files(days), hours, verdicts, stored, order, GEN_VALUES, keep, rule)
 
 
 def load_demand(
@@ -123,7 +136,8 @@ def load_demand(
     parsed = keep(parse.demand_hours(lines))
     verdicts = validate.validate_demand(parsed, min_rows).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    return _feed_load("demand", validate.report_files(lines), parsed, verdicts, stored, order, DEMAND_VALUES, keep)
+    rule = (validate.demand_rule_stats(), lambda c: validate.demand_accepted(c, min_rows))
+    return _feed_load("demand", validate.report_files(lines), parsed, verdicts, stored, order, DEMAND_VALUES, keep, rule)
 
 
 def load_price(
@@ -132,7 +146,8 @@ def load_price(
     parsed = keep(parse.price_hours(lines))
     verdicts = validate.validate_price(parsed, params).withColumn("offered", F.col("data_lines"))
     order = ("source_year", "landed_at", "file_path", "line_no")
-    return _feed_load("price", validate.report_files(lines), parsed, verdicts, stored, order, PRICE_VALUES, keep)
+    rule = (validate.price_rule_stats(), lambda c: validate.price_accepted(c, params))
+    return _feed_load("price", validate.report_files(lines), parsed, verdicts, stored, order, PRICE_VALUES, keep, rule)
 
 
 def load_report(load: FeedLoad) -> DataFrame:
