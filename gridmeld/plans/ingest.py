@@ -51,19 +51,23 @@ def validate_price(spark: SparkSession, root: str, params: IngestParams = DEFAUL
     return validate.validate_price(price_hours(spark, root), params)
 
 
-def generation_load(spark: SparkSession, root: str, min_rows: int = DEFAULT_INGEST.min_rows) -> load.FeedLoad:
+def generation_load(spark: SparkSession, root: str, min_rows: int = DEFAULT_INGEST.min_rows, keep=None) -> load.FeedLoad:
     t = GridTables(spark, root)
-    return load.load_generation(t.gen_report_days, t.stored_generation, min_rows)
+    return load.load_generation(t.gen_report_days, t.stored_generation, min_rows, **_keep(keep))
 
 
-def demand_load(spark: SparkSession, root: str, min_rows: int = DEFAULT_INGEST.min_rows) -> load.FeedLoad:
+def demand_load(spark: SparkSession, root: str, min_rows: int = DEFAULT_INGEST.min_rows, keep=None) -> load.FeedLoad:
     t = GridTables(spark, root)
-    return load.load_demand(t.demand_report_lines, t.stored_demand, min_rows)
+    return load.load_demand(t.demand_report_lines, t.stored_demand, min_rows, **_keep(keep))
 
 
-def price_load(spark: SparkSession, root: str, params: IngestParams = DEFAULT_INGEST) -> load.FeedLoad:
+def price_load(spark: SparkSession, root: str, params: IngestParams = DEFAULT_INGEST, keep=None) -> load.FeedLoad:
     t = GridTables(spark, root)
-    return load.load_price(t.price_report_lines, t.stored_price, params)
+    return load.load_price(t.price_report_lines, t.stored_price, params, **_keep(keep))
+
+
+def _keep(keep) -> dict:
+    return {} if keep is None else {"keep": keep}
 
 
 def ingest_generation(spark: SparkSession, root: str, min_rows: int = DEFAULT_INGEST.min_rows) -> DataFrame:
@@ -80,7 +84,12 @@ def ingest_price(spark: SparkSession, root: str, params: IngestParams = DEFAULT_
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per accepted file of each feed: rows offered, inserted and skipped."""
+    """Per accepted file of each feed: rows offered, inserted and skipped.
+
+    Lazy: the verdict table and the winners each parse the reports. A caller that runs it often
+    over large inputs can pass loads built with ``keep=session.cut_lineage`` to
+    ``operators.load.load_report`` to parse once.
+    """
     reports = [load.load_report(f(spark, root)) for f in (generation_load, demand_load, price_load)]
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
