@@ -64,8 +64,9 @@ def monthly_price_band(monthly: DataFrame, params: ModelParams = DEFAULT_MODEL,
 def co2_range_measures(params: ModelParams = DEFAULT_MODEL) -> list[F.Column]:
     """CO2 under the low and high gas emission factors.
 
-    ``*_per_hour`` apply the factors to mean MW, as the published dashboard does (tonnes per
-    hour); ``co2_low`` and ``co2_high`` apply them to summed MWh, the period totals.
+    ``*_per_hour`` apply the factors to mean MW (tonnes per hour, the figure the model's range has
+    always been quoted in); ``co2_low`` and ``co2_high`` apply them to summed MWh, the period
+    totals, which the error bars and headline totals use.
     """
     g_mean, n_mean = F.avg("gas_fill_mw"), F.avg("nuclear_mw")
     g_sum = F.coalesce(F.sum("gas_fill_mw"), F.lit(0)).cast("double")

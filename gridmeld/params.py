@@ -26,7 +26,7 @@ FUEL_COLUMNS: tuple[str, ...] = tuple(fuel_column(f) for f in FUELS)
 class ModelParams:
     """Settings of the replacement model and of the reports built on it.
 
-    Defaults are the published model's: gas at 95 $/MWh (70 low, 120 high), a 10,500 MW gas
+    Defaults: gas at 95 $/MWh (70 low, 120 high), a 10,500 MW gas
     fleet, 490 kg CO2 per gas MWh against 12 for nuclear, a 13,500 MW nuclear fleet and an 85 %
     capacity-factor benchmark.
     """

@@ -1,4 +1,4 @@
-"""Laws of the jobs: scenario identities, sketch accuracy, ranking, column contracts and plans."""
+"""Laws of the jobs: scenario identities, sketch accuracy, ranking, declared output columns and plans."""
 
 from __future__ import annotations
 
@@ -109,7 +109,7 @@ def test_ranking_keeps_ties_and_matches_a_global_rank(spark):
         assert got == {(1, 1), (2, 1), (5, 1), (8, 4)}, buckets
 
 
-CONTRACT_TYPES = {
+OUTPUT_TYPES = {
     "annual_summary": "zone_id:bigint,year:int,avg_actual_price:double,avg_gas_fill_mw:double,avg_demand_mw:double,avg_nuclear_mw:double,co2_tonnes:decimal(28,2),cost_delta:decimal(28,2)",
     "fact_counterfactual": "zone_id:bigint,datetime:timestamp_ntz,nuclear_mw:int,gas_mw:int,hydro_mw:int,wind_mw:int,solar_mw:int,biofuel_mw:int,total_mw:int,ontario_demand_mw:int,actual_price:decimal(10,4),nuclear_gap_mw:int,hydro_headroom_mw:int,hydro_fill_mw:int,gas_fill_mw:int,import_fill_mw:int,counterfactual_price:decimal(18,4),counterfactual_price_low:decimal(18,4),counterfactual_price_high:decimal(18,4),price_delta:decimal(18,4),cost_delta_dollars:decimal(18,2),co2_avoided_kg:bigint,co2_avoided_tonnes:decimal(18,2)",
     "annual_real_cost": "zone_id:bigint,year:int,cost_delta:decimal(28,2),cpi:decimal(4,2),cost_real:decimal(33,4)",
@@ -127,10 +127,10 @@ CONTRACT_TYPES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(CONTRACT_TYPES))
+@pytest.mark.parametrize("name", sorted(OUTPUT_TYPES))
 def test_output_columns_and_types(spark, name):
     df = getattr(plans, name)(spark, data_dir("sf0.001"))
-    assert ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields) == CONTRACT_TYPES[name]
+    assert ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields) == OUTPUT_TYPES[name]
 
 
 def test_plans_prune_years_and_broadcast_lookups(spark):
