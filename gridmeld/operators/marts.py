@@ -84,10 +84,12 @@ def co2_avoided_hourly(
 
 
 def counterfactual_from_fact(
-    fact: DataFrame, hydro_caps: DataFrame, params: ModelParams = DEFAULT_MODEL
+    fact: DataFrame, hydro_caps: DataFrame, params: ModelParams = DEFAULT_MODEL, caps_counted: bool = True
 ) -> DataFrame:
     """The counterfactual mart from fact rows and per-zone monthly hydro ceilings."""
-    df = dispatch.attach_hydro_caps(fact.withColumnRenamed("hoep", "actual_price"), hydro_caps)
+    df = dispatch.attach_hydro_caps(
+        fact.withColumnRenamed("hoep", "actual_price"), hydro_caps, counted=caps_counted
+    )
     df = dispatch.with_merit_order(df, params)
     df = df.withColumns(dispatch.money_columns(params))
     df = df.withColumns(dispatch.co2_columns(params))

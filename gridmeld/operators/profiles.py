@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import pair_count, pearson, ratio_pct
 from gridmeld.params import DEFAULT_MODEL, FUEL_COLUMNS, ModelParams
-from gridmeld.session import small_side
 
 KEYS = ("zone_id",)
 HEATMAP_METRICS = ("nuclear_share_pct", "gas_share_pct", "avg_price")
@@ -122,12 +121,13 @@ def ranked_quantiles(
     Large groups use Spark's quantile sketch (rank error within ``n / accuracy`` plus one
     rank). A group of fewer than ``SKETCH_MIN_VALUES`` values, where one rank is more than 1 %
     of the group, instead takes the value at the nearest rank, from a window over that small
-    group. Group sizes come from one aggregate, broadcast back when their number allows.
+    group. Group sizes come from one aggregate joined back, broadcast by adaptive execution when
+    their number allows.
     """
     v = F.col(value)
     present = values.where(v.isNotNull())
     sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    tagged = present.join(small_side(sizes), keys)
+    tagged = present.join(sizes, keys)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(v)) - 1
     few = tagged.where(F.col("n") < SKETCH_MIN_VALUES).withColumn("rank0", rank)
     exact = few.groupBy(*keys).agg(*[

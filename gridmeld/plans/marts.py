@@ -69,7 +69,7 @@ def counterfactual_with_derived_caps(spark: SparkSession, root: str) -> DataFram
     t = GridTables(spark, root)
     caps = findings.derive_hydro_caps(t.stored_generation)
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
-    return marts.counterfactual_from_fact(fact, caps)
+    return marts.counterfactual_from_fact(fact, caps, caps_counted=False)
 
 
 def annual_summary(spark: SparkSession, root: str) -> DataFrame:

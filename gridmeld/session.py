@@ -41,13 +41,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
     Lookups such as hydro caps or outage windows grow with the number of zones, so the size is
-    counted rather than assumed.
+    counted rather than assumed. ``bound_by`` is a table with at least as many rows as ``df``
+    (the stored lookup ``df`` is grouped from): counting it needs no shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if bound_by is None else bound_by
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
