@@ -12,22 +12,20 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, made the context's checkpoint folder.
+    """The shared folder for checkpoints and scratch tables, visible to every executor.
 
-    Jobs cut lineage and keep scratch tables there, so it must be visible to every executor.
+    It is ``spark.checkpoint.dir``, or a folder under the warehouse where that is unset. Scratch
+    files stay until the folder is cleaned; ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    lets Spark drop finished checkpoints by itself.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "checkpoints and scratch tables are written there"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(configured or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,6 +39,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared scratch folder and read it back.
+
+    Cuts lineage like a checkpoint, but later reads prune columns and know the table's size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
