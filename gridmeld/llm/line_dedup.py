@@ -20,13 +20,13 @@ MIN_CHARS = 20  # shorter lines only match exactly: two edits would be more than
 SKETCH_LETTERS = "etaoinshrdlucmpwfgybvk"
 
 
-def substring_keys(line: Column, edits: int = MAX_EDITS) -> Column:
+def substring_keys(line: Column, size: Column, edits: int = MAX_EDITS) -> Column:
     """Keys of the line's own segments and of its substrings that may be segments elsewhere.
 
     In a line shorter by ``less`` characters, segment ``i`` may only be shifted as far as the edits
-    before it and the edits after it can explain.
+    before it and the edits after it can explain. ``size`` is the line's number of characters.
     """
-    size, parts, keys = F.char_length(line), edits + 1, []
+    parts, keys = edits + 1, []
     for less in range(parts):
         other = size - less
         base, longer = F.floor(other / parts).cast("int"), other % parts  # the last segments take one more
@@ -84,30 +84,35 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b) for all pairs of different lines at most ``edits`` apart, from distinct (line_id, line)."""
-    long = lines.where(F.char_length("line") >= max(min_chars, edits + 1))
+    """(a, b) for all pairs of different lines at most ``edits`` apart, from distinct (line_id, line, size)."""
+    long = lines.where(F.col("size") >= max(min_chars, edits + 1))
     key = Window.partitionBy("key")
-    shared = (
-        long.select("line_id", F.explode(substring_keys(F.col("line"), edits)).alias("key"))
+    shared = staged(
+        long.select("line_id", F.explode(substring_keys(F.col("line"), F.col("size"), edits)).alias("key"))
         .withColumns({"low": F.min("line_id").over(key), "high": F.max("line_id").over(key)})
         .where("low < high")
         .select("key", "line_id")
-        .distinct()
+        .distinct(),
+        "line-keys",
     )
-    shared = staged(shared, "line-keys")
-    sketch = long.join(shared.select("line_id").distinct(), "line_id", "left_semi").select(
-        "line_id", F.char_length("line").alias("size"), letter_parity(F.col("line")).alias("odd")
+    # Few lines share a key with another one: from here on, only these and their texts are moved.
+    matched = staged(
+        long.join(shared.select("line_id").distinct(), "line_id", "left_semi").select(
+            "line_id", "line", "size", letter_parity(F.col("line")).alias("odd")
+        ),
+        "matched-lines",
     )
-    one = shared.join(sketch, "line_id").select("key", F.col("line_id").alias("a"), "size", "odd")
+    one = shared.join(matched.drop("line"), "line_id").select("key", F.col("line_id").alias("a"), "size", "odd")
     two = one.toDF("key", "b", "other_size", "other_odd")
     close = (F.abs(F.col("size") - F.col("other_size")) <= edits) & (
         F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd"))) <= 2 * edits
     )
     pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
-    text = long.select("line_id", "line")
+    text = matched.select("line_id", "line")
     pairs = pairs.join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
-    letters = pairs.select("a", "b", F.split("line_a", "").alias("x"), F.split("line_b", "").alias("y"))
-    return letters.where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b")
+    # The one-element array makes Spark split each line once, not once per character.
+    letters = F.array(F.struct(F.split("line_a", "").alias("a"), F.split("line_b", "").alias("b")))
+    return pairs.where(F.exists(letters, lambda x: within_edits(x["a"], x["b"], edits))).select("a", "b")
 
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -120,19 +125,20 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     ignored. Lines are told apart by a 64-bit hash.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        "doc_id", "line_no", F.trim(F.translate("line", "\r\t", "  ")).alias("line")
+        "doc_id", "line_no", F.trim("line", F.lit(" \t\r")).alias("line")
     )
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     where = F.struct("doc_id", "line_no")
     distinct = staged(
         lines.where("line != ''")
         .groupBy("line_id")
-        .agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line")),
+        .agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line"))
+        .withColumn("size", F.char_length("line")),
         "distinct-lines",
     )
-    links = staged(similar_lines(distinct.select("line_id", "line"), edits, min_chars), "line-links")
+    links = staged(similar_lines(distinct.select("line_id", "line", "size"), edits, min_chars), "line-links")
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
-    known = distinct.drop("line")
+    known = distinct.drop("line", "size")
     linked = connected_components(links).join(degree, F.col("node") == F.col("a")).join(known, F.col("node") == F.col("line_id"))
     first = linked.groupBy("component").agg(F.min("first").alias("first"))
     linked = linked.drop("first").join(first, "component").select("line_id", "first", "copies", "n_links")
