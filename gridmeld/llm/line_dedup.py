@@ -25,6 +25,7 @@ def substring_keys(line: Column, size: Column, edits: int = MAX_EDITS) -> Column
 
     In a line shorter by ``less`` characters, segment ``i`` may only be shifted as far as the edits
     before it and the edits after it can explain. ``size`` is the line's number of characters.
+    The lowest bit of a key tells the line's own segments (1) from the substrings looked up (0).
     """
     parts, keys = edits + 1, []
     for less in range(parts):
@@ -34,7 +35,8 @@ def substring_keys(line: Column, size: Column, edits: int = MAX_EDITS) -> Column
             start = base * i + F.greatest(F.lit(0), longer + (i - parts)) + 1
             width = base + (longer >= parts - i).cast("int")
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                keys.append(F.xxhash64(F.lit(i), other, F.substring(line, start + shift, width)))
+                found = F.xxhash64(F.lit(i), other, F.substring(line, start + shift, width))
+                keys.append(found.bitwiseOR(F.lit(1)) if less == shift == 0 else found.bitwiseAND(F.lit(-2)))
     return F.array(*keys)
 
 
@@ -86,13 +88,13 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b) for all pairs of different lines at most ``edits`` apart, from distinct (line_id, line, size)."""
     long = lines.where(F.col("size") >= max(min_chars, edits + 1))
-    key = Window.partitionBy("key")
+    key = Window.partitionBy(F.shiftright("key", 1))
     shared = staged(
         long.select("line_id", F.explode(substring_keys(F.col("line"), F.col("size"), edits)).alias("key"))
         .withColumns({"low": F.min("line_id").over(key), "high": F.max("line_id").over(key)})
         .where("low < high")
-        .select("key", "line_id")
-        .distinct(),
+        .groupBy(F.shiftright("key", 1).alias("key"), "line_id")
+        .agg(F.max(F.pmod("key", F.lit(2))).alias("own")),
         "line-keys",
     )
     # Few lines share a key with another one: from here on, only these and their texts are moved.
@@ -102,9 +104,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         ),
         "matched-lines",
     )
-    one = shared.join(matched.drop("line"), "line_id").select("key", F.col("line_id").alias("a"), "size", "odd")
-    two = one.toDF("key", "b", "other_size", "other_odd")
-    close = (F.abs(F.col("size") - F.col("other_size")) <= edits) & (
+    one = shared.join(matched.drop("line"), "line_id").select("key", F.col("line_id").alias("a"), "own", "size", "odd")
+    two = one.toDF("key", "b", "other_own", "other_size", "other_odd")
+    close = (F.col("own") + F.col("other_own") > 0) & (F.abs(F.col("size") - F.col("other_size")) <= edits) & (
         F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd"))) <= 2 * edits
     )
     pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
