@@ -104,6 +104,12 @@ def ntz_epoch_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", year_start(1970), col(ts))
 
 
+def utc_now() -> Column:
+    """The current instant as a UTC wall-clock TIMESTAMP_NTZ, whatever the session's time zone."""
+    seconds = F.unix_micros(F.current_timestamp()).cast("decimal(20,0)") / F.lit(1_000_000)
+    return year_start(1970) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def whole_days_between(start_ntz: str | Column, end_utc: str | Column) -> Column:
     """Whole days, rounded down, from a UTC wall-clock TIMESTAMP_NTZ to an instant (TIMESTAMP)."""
     diff = F.unix_micros(col(end_utc)) - ntz_epoch_micros(start_ntz)

@@ -11,22 +11,19 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import dec, round_money
 from gridmeld.params import DEFAULT_MODEL, ModelParams
-from gridmeld.session import small_side
 
 
-def attach_hydro_caps(hours: DataFrame, caps: DataFrame, keys=("zone_id",), counted: bool = True) -> DataFrame:
+def attach_hydro_caps(hours: DataFrame, caps: DataFrame, keys=("zone_id",)) -> DataFrame:
     """Left-join each hour to its zone's seasonal hydro ceiling for the hour's calendar month.
 
-    Adds ``month`` and ``hydro_cap_mw``. Caps are one row per zone and month, broadcast when
-    their counted size allows; repeated cap rows are collapsed first. Caps that are themselves
-    computed (``counted=False``) are not counted ahead; adaptive execution sizes that join.
+    Adds ``month`` and ``hydro_cap_mw``. Repeated cap rows are collapsed first; Spark broadcasts
+    the caps or shuffles them by their size.
     """
     caps_by_month = (
         caps.groupBy(*keys, "month")
         .agg(F.max("hydro_seasonal_max_mw").alias("hydro_cap_mw"))
     )
-    lookup = small_side(caps_by_month, bound_by=caps) if counted else caps_by_month
-    return hours.withColumn("month", F.month("datetime")).join(lookup, [*keys, "month"], "left")
+    return hours.withColumn("month", F.month("datetime")).join(caps_by_month, [*keys, "month"], "left")
 
 
 def hydro_headroom(hydro_cap: F.Column, hydro: F.Column) -> F.Column:

@@ -12,27 +12,25 @@ from gridmeld.params import DEFAULT_MODEL, ModelParams
 KEYS = ("zone_id",)
 
 
-def derive_hydro_caps(stored_generation: DataFrame, quantile: float = 0.95, approx_accuracy: int | None = None) -> DataFrame:
+def derive_hydro_caps(stored_generation: DataFrame, quantile: float = 0.95, observed: bool = False) -> DataFrame:
     """Seasonal hydro ceiling per zone and month: a high percentile of hourly hydro output.
 
     Exact by default (interpolated, rounded to whole MW half away from zero). With
-    ``approx_accuracy`` an observed value ranked within 1 % of the group is returned instead,
-    from a quantile sketch for long histories.
+    ``observed`` the value of the nearest rank is returned instead, for long histories.
     """
     hydro = F.col("hydro_mw")
     hours = stored_generation.where(hydro.isNotNull()).select(
         "zone_id", F.month("datetime").alias("month"), "hydro_mw"
     )
-    counts = hours.groupBy("zone_id", "month").agg(F.count(F.lit(1)).alias("hours"))
-    if approx_accuracy is None:
+    if not observed:
         caps = hours.groupBy("zone_id", "month").agg(
             F.round(F.percentile(hydro.cast("double"), quantile), 0).cast("int").alias("hydro_seasonal_max_mw"),
             F.count(F.lit(1)).alias("hours"),
         )
     else:
-        picked = ranked_quantiles(hours, ["zone_id", "month"], "hydro_mw", (quantile,), ("cap",), approx_accuracy)
-        caps = picked.join(counts, ["zone_id", "month"]).select(
-            "zone_id", "month", F.col("cap").cast("int").alias("hydro_seasonal_max_mw"), "hours"
+        picked = ranked_quantiles(hours, ["zone_id", "month"], "hydro_mw", (quantile,), ("cap",))
+        caps = picked.select(
+            "zone_id", "month", F.col("cap").cast("int").alias("hydro_seasonal_max_mw"), F.col("n").alias("hours")
         )
     return caps.select(
         "zone_id", "month", month_name("month").alias("month_name"), "hydro_seasonal_max_mw", "hours"

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeld.session import small_side
 
 KEYS = ("zone_id",)
 
@@ -29,7 +28,7 @@ def refurbishment_overlay(timeline: DataFrame, outages: DataFrame, clip_year: in
     )
     covered = (F.col("year") >= F.col("start_year")) & (F.col("year") < F.col("window_end"))
     return (
-        timeline.join(small_side(w), "zone_id")
+        timeline.join(w, "zone_id")
         .where(covered)
         .select(
             "outage_id", "zone_id", "unit", "year", "month", "period", "avg_nuclear_mw",
@@ -64,7 +63,7 @@ def refurbishment_impact(rows: DataFrame, outages: DataFrame, clip_year: int = 2
         cond = inside if flag else ~inside
         return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0))
 
-    agg = sums.join(small_side(w), "zone_id").groupBy("outage_id", "zone_id", "unit").agg(
+    agg = sums.join(w, "zone_id").groupBy("outage_id", "zone_id", "unit").agg(
         *[part(c, flag).alias(f"{c}_{'in' if flag else 'out'}")
           for c in ("hours", "n_nuclear", "s_nuclear", "n_gas", "s_gas", "n_price", "s_price")
           for flag in (True, False)]

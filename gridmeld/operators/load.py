@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeld.functions.columns import ntz_literal
+from gridmeld.functions.columns import ntz_literal, utc_now
 from gridmeld.operators import parse, validate
 from gridmeld.params import DEFAULT_INGEST, IngestParams
 
@@ -85,7 +85,7 @@ def accepted_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _with_load_time(winners: DataFrame, values: tuple[str, ...]) -> DataFrame:
     return winners.select(
-        *KEY, *values, "source_year", F.localtimestamp().alias("loaded_at")
+        *KEY, *values, "source_year", utc_now().alias("loaded_at")
     )
 
 

@@ -84,12 +84,10 @@ def co2_avoided_hourly(
 
 
 def counterfactual_from_fact(
-    fact: DataFrame, hydro_caps: DataFrame, params: ModelParams = DEFAULT_MODEL, caps_counted: bool = True
+    fact: DataFrame, hydro_caps: DataFrame, params: ModelParams = DEFAULT_MODEL
 ) -> DataFrame:
     """The counterfactual mart from fact rows and per-zone monthly hydro ceilings."""
-    df = dispatch.attach_hydro_caps(
-        fact.withColumnRenamed("hoep", "actual_price"), hydro_caps, counted=caps_counted
-    )
+    df = dispatch.attach_hydro_caps(fact.withColumnRenamed("hoep", "actual_price"), hydro_caps)
     df = dispatch.with_merit_order(df, params)
     df = df.withColumns(dispatch.money_columns(params))
     df = df.withColumns(dispatch.co2_columns(params))
@@ -128,6 +126,20 @@ def with_calendar(mart: DataFrame) -> DataFrame:
     })
 
 
+def generation_rows(
+    stored_generation: DataFrame, stored_price: DataFrame | None = None, year_from: int = 2015, year_to: int = 2024
+) -> DataFrame:
+    """The mart's generation hours with calendar parts, and with ``actual_price`` if prices are given.
+
+    For reports on output and prices alone: tables that they do not need are not read.
+    """
+    hours = stg_generation(restrict_years(stored_generation, year_from, year_to))
+    if stored_price is not None:
+        prices = stg_price(restrict_years(stored_price, year_from, year_to))
+        hours = hours.join(prices.withColumnRenamed("hoep", "actual_price"), ["zone_id", "datetime"], "left")
+    return with_calendar(hours)
+
+
 def analysis_rows(
     stored_generation: DataFrame,
     stored_demand: DataFrame,

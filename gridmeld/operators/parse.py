@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text
 from gridmeld.params import FUEL_COLUMNS, FUELS
-from gridmeld.session import spread_over_cores
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
 _LINE = ("file_path", "line_no", "zone_id", "source_year", "landed_at")
@@ -34,8 +33,7 @@ def is_valid_reading(reading: Column) -> Column:
 
 
 def _dated_days(days: DataFrame) -> DataFrame:
-    dated = days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
-    return spread_over_cores(dated, "file_path", "element_index")
+    return days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
 
 
 def _last_valid(fuel: str) -> Column:
@@ -77,7 +75,7 @@ def generation_hours(days: DataFrame) -> DataFrame:
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
     hours = (
-        spread_over_cores(days.where(F.col("day").isNotNull()), "file_path", "element_index")
+        days.where(F.col("day").isNotNull())
         .select("file_path", "element_index", "zone_id", "source_year", "day",
                 F.posexplode("hourly_data").alias("hpos", "h"))
         .where(F.col("h.hour").isNotNull())
@@ -95,7 +93,7 @@ def generation_readings(days: DataFrame) -> DataFrame:
 
 
 def _size0(arr: Column) -> Column:
-    return F.coalesce(F.size(arr), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(arr), F.lit(0)).cast("long")
 
 
 def dropped_hour_counts(days: DataFrame) -> DataFrame:
@@ -128,14 +126,14 @@ def ignored_readings(days: DataFrame) -> DataFrame:
     file landed twice give the same hour key with the same counts, so a grouped ``max`` per hour
     merges them, combining map-side before the shuffle.
     """
-    hours = spread_over_cores(days.where(F.col("day").isNotNull()), "file_path", "element_index").select(
+    hours = days.where(F.col("day").isNotNull()).select(
         "file_path", "element_index", "zone_id", F.posexplode("hourly_data").alias("hpos", "h")
     ).where(F.col("h.hour").isNotNull())
     rs = F.col("h.fuel_total")
     valid = F.filter(rs, is_valid_reading)
 
     def size0(arr: Column) -> Column:
-        return F.coalesce(F.size(arr), F.lit(0))
+        return F.coalesce(F.array_size(arr), F.lit(0))
 
     per_hour = hours.select(
         "file_path", "element_index", "hpos",

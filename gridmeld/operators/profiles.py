@@ -2,7 +2,8 @@
 
 Percentile groups are (zone, hour) or (zone, month): each holds at most the hours of the
 analysed years (a few thousand values) whatever the number of zones, so exact percentiles keep
-bounded per-group state. The ``*_approx`` variants use a quantile sketch for long histories.
+bounded per-group state. The ``*_approx`` variants rank
+distinct values, for long histories.
 """
 
 from __future__ import annotations
@@ -22,10 +23,6 @@ SHARE_PAIRS = (
 )
 PRICE_QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 QUANTILE_NAMES = ("p10", "p25", "p50", "p75", "p90")
-# Sketch accuracy of the approximate percentiles: rank error at most 1/accuracy of the group.
-APPROX_ACCURACY = 10_000
-# Below this many values one rank exceeds 1 % of a group, so the nearest rank is taken exactly.
-SKETCH_MIN_VALUES = 200
 
 
 def month_hour_heatmap(rows: DataFrame, keys=KEYS) -> DataFrame:
@@ -73,6 +70,9 @@ def hourly_correlations(rows: DataFrame, keys=KEYS) -> DataFrame:
     ]
     out = _pairs_to_rows(shares.groupBy(*keys).agg(*aggs), keys, ("n", "r"))
     r, n = F.col("r"), F.col("n")
+    # Two points always lie on a line; rounding may leave r just beside 1.
+    exact = (n == 2) | (F.abs(r) > 1 - 1e-12)
+    out = out.withColumn("r", F.when(exact, F.signum(r)).otherwise(r))
     t = F.when(F.abs(r) < 1, r * F.sqrt((n - 2) / (F.lit(1.0) - r * r)))
     return out.select(*keys, "pair", "n", "r", t.alias("t"))
 
@@ -113,45 +113,30 @@ def hourly_price_distribution(rows: DataFrame, keys=KEYS) -> DataFrame:
     return dist.select(*keys, "hour", *_quantile_columns(F.col("q")), "mean")
 
 
-def ranked_quantiles(
-    values: DataFrame, keys: list[str], value: str, quantiles, names, accuracy: int = APPROX_ACCURACY
-) -> DataFrame:
-    """Per group, for each quantile ``q`` an observed value ranked close to ``q (n - 1)``.
+def ranked_quantiles(values: DataFrame, keys: list[str], value: str, quantiles, names) -> DataFrame:
+    """Per group, the observed value of rank nearest to ``q (n - 1)`` for each ``q``, and ``n`` and ``total``.
 
-    Large groups use Spark's quantile sketch (rank error within ``n / accuracy`` plus one
-    rank). A group of fewer than ``SKETCH_MIN_VALUES`` values, where one rank is more than 1 %
-    of the group, instead takes the value at the nearest rank, from a window over that small
-    group. Group sizes come from one aggregate joined back, broadcast by adaptive execution when
-    their number allows.
+    Equal values are counted first, so the running count that finds a rank passes over a group's
+    distinct values only, however long its history is.
     """
-    v = F.col(value)
-    present = values.where(v.isNotNull())
-    sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    tagged = present.join(sizes, keys)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(v)) - 1
-    few = tagged.where(F.col("n") < SKETCH_MIN_VALUES).withColumn("rank0", rank)
-    exact = few.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("rank0") == F.round((F.col("n") - 1) * F.lit(q)), v)).alias(name)
+    counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("copies").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counted.withColumns({"upto": upto, "n": F.sum("copies").over(group)})
+    picks = [
+        F.min(F.when(F.col("upto") > F.round((F.col("n") - 1) * F.lit(q)), F.col(value))).alias(name)
         for q, name in zip(quantiles, names)
-    ])
-    many = tagged.where(F.col("n") >= SKETCH_MIN_VALUES).groupBy(*keys).agg(
-        F.percentile_approx(v, list(quantiles), accuracy).alias("q")
-    )
-    sketched = many.select(*keys, *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
-    return exact.unionByName(sketched)
+    ]
+    total = F.sum(F.col(value) * F.col("copies")).alias("total")
+    return ranked.groupBy(*keys).agg(*picks, F.max("n").alias("n"), total)
 
 
-def hourly_price_distribution_approx(
-    rows: DataFrame, accuracy: int = APPROX_ACCURACY, keys=KEYS
-) -> DataFrame:
-    """Price percentiles that are observed prices ranked within 1 % of the group, and the mean."""
-    prices = rows.where(F.col("actual_price").isNotNull()).select(
-        *keys, "hour", F.col("actual_price").cast("double").alias("price"), "actual_price"
-    )
+def hourly_price_distribution_approx(rows: DataFrame, keys=KEYS) -> DataFrame:
+    """Price percentiles that are observed prices, of the nearest rank, and the mean."""
+    prices = rows.select(*keys, "hour", F.col("actual_price").cast("double").alias("price"))
     group = [*keys, "hour"]
-    q = ranked_quantiles(prices, group, "price", PRICE_QUANTILES, QUANTILE_NAMES, accuracy)
-    means = prices.groupBy(*group).agg(F.avg("actual_price").cast("double").alias("mean"))
-    return q.join(means, group).select(*group, *QUANTILE_NAMES, "mean")
+    ranked = ranked_quantiles(prices, group, "price", PRICE_QUANTILES, QUANTILE_NAMES)
+    return ranked.select(*group, *QUANTILE_NAMES, (F.col("total") / F.col("n")).alias("mean"))
 
 
 def capacity_factor(rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import ratio_pct
 from gridmeld.params import DEFAULT_MODEL, ModelParams
-from gridmeld.session import small_side
 
 KEYS = ("zone_id",)
 
@@ -108,7 +107,7 @@ def co2_error_bars(annual_range: DataFrame, keys=KEYS) -> DataFrame:
 def annual_real_cost(annual: DataFrame, deflators: DataFrame, keys=KEYS) -> DataFrame:
     """Cost change per year in nominal and 2024 dollars; unlisted years have no real figure."""
     cpi = deflators.select("year", "cpi").dropDuplicates(["year"])
-    return annual.join(small_side(cpi, bound_by=deflators), "year", "left").select(
+    return annual.join(cpi, "year", "left").select(
         *keys, "year", "cost_delta", "cpi", (F.col("cost_delta") * F.col("cpi")).alias("cost_real"),
     )
 
@@ -135,7 +134,7 @@ def headline_totals(annual_range: DataFrame, deflators: DataFrame, keys=KEYS) ->
     cpi = deflators.select("year", "cpi").dropDuplicates(["year"])
     real = F.col("cost_delta") * F.col("cpi")
     return (
-        annual_range.join(small_side(cpi, bound_by=deflators), "year", "left")
+        annual_range.join(cpi, "year", "left")
         .groupBy(*keys)
         .agg(
             (F.sum("co2_tonnes").cast("double") / 1e6).alias("co2_base_mt"),

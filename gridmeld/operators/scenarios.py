@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridmeld.operators.marts import restrict_years
 from gridmeld.params import DEFAULT_MODEL, ModelParams
-from gridmeld.session import small_side
 
 KEYS = ("zone_id",)
 KPI_COLUMNS = (
@@ -153,14 +152,14 @@ def scenario_sweep(
         "year_from", "year_to", F.explode(F.sequence("year_from", "year_to")).alias("year")
     )
     per_range = (
-        terms.join(small_side(range_years), "year")
+        terms.join(range_years, "year")
         .groupBy(*keys, "year_from", "year_to")
         .agg(*[F.sum(c).alias(c) for c in (
             "a_n", "a_p", "a_gd", "a_gpd", "a_g", "a_gp", "p_n", "p_sum", "g_n", "g_sum", "co2_kg"
         )], F.count(F.lit(1)).alias("years"))
     )
     joined = per_range.join(
-        small_side(valid.select("scenario_id", "reduction_pct", "gas_cost", "year_from", "year_to")),
+        valid.select("scenario_id", "reduction_pct", "gas_cost", "year_from", "year_to"),
         ["year_from", "year_to"],
     )
     r = F.col("reduction_pct") / F.lit(100.0)

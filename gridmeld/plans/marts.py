@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeld.operators import findings, fleet, marts, profiles, rollups, scenarios, staging
+from gridmeld.operators import emissions, findings, fleet, marts, profiles, rollups, scenarios, staging
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 from gridmeld.sources.tables import GridTables
 
@@ -17,6 +17,16 @@ def _analysis(spark: SparkSession, root: str, year_from=None, year_to=None, para
     )
 
 
+def _output(spark: SparkSession, root: str) -> DataFrame:
+    """Generation hours of the analysis years, for reports on output alone."""
+    return marts.generation_rows(GridTables(spark, root).stored_generation)
+
+
+def _output_and_price(spark: SparkSession, root: str) -> DataFrame:
+    t = GridTables(spark, root)
+    return marts.generation_rows(t.stored_generation, t.stored_price)
+
+
 def stg_generation(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_generation(GridTables(spark, root).stored_generation)
 
@@ -69,7 +79,21 @@ def counterfactual_with_derived_caps(spark: SparkSession, root: str) -> DataFram
     t = GridTables(spark, root)
     caps = findings.derive_hydro_caps(t.stored_generation)
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
-    return marts.counterfactual_from_fact(fact, caps, caps_counted=False)
+    return marts.counterfactual_from_fact(fact, caps)
+
+
+def fuel_co2_factors(spark: SparkSession, root: str) -> DataFrame:
+    t = GridTables(spark, root)
+    return emissions.co2_from_factors(t.stored_generation, t.hydro_caps, t.fuel_co2_factors)
+
+
+def grid_carbon_footprint(spark: SparkSession, root: str, year_from: int = 2015, year_to: int = 2024) -> DataFrame:
+    t = GridTables(spark, root)
+    return emissions.carbon_footprint(t.stored_generation, t.hydro_caps, t.fuel_co2_factors, year_from, year_to)
+
+
+def import_shortfall_runs(spark: SparkSession, root: str) -> DataFrame:
+    return emissions.import_runs(merit_order_fills(spark, root))
 
 
 def annual_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +135,11 @@ def cumulative_savings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nuclear_share(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.nuclear_share(_analysis(spark, root))
+    return rollups.nuclear_share(_output(spark, root))
 
 
 def month_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.month_hour_heatmap(_analysis(spark, root))
+    return profiles.month_hour_heatmap(_output_and_price(spark, root))
 
 
 def share_price_correlations(spark: SparkSession, root: str) -> DataFrame:
@@ -123,35 +147,35 @@ def share_price_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_correlations(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.hourly_correlations(_analysis(spark, root))
+    return profiles.hourly_correlations(_output_and_price(spark, root))
 
 
 def hourly_mix(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.hourly_mix(_analysis(spark, root))
+    return profiles.hourly_mix(_output(spark, root))
 
 
 def monthly_mix(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.monthly_mix(_analysis(spark, root))
+    return profiles.monthly_mix(_output(spark, root))
 
 
 def mix_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.mix_timeline(_analysis(spark, root))
+    return profiles.mix_timeline(_output(spark, root))
 
 
 def hourly_price_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.hourly_price_distribution(_analysis(spark, root))
+    return profiles.hourly_price_distribution(_output_and_price(spark, root))
 
 
 def hourly_price_distribution_approx(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.hourly_price_distribution_approx(_analysis(spark, root))
+    return profiles.hourly_price_distribution_approx(_output_and_price(spark, root))
 
 
 def capacity_factor(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.capacity_factor(_analysis(spark, root))
+    return profiles.capacity_factor(_output(spark, root))
 
 
 def seasonal_nuclear_band(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.seasonal_nuclear_band(_analysis(spark, root))
+    return profiles.seasonal_nuclear_band(_output(spark, root))
 
 
 def heatmap_pivot(spark: SparkSession, root: str, metric: str = "avg_price") -> DataFrame:
@@ -169,15 +193,15 @@ def refurbishment_overlay(spark: SparkSession, root: str, clip_year: int = 2025)
 
 def refurbishment_impact(spark: SparkSession, root: str, clip_year: int = 2025) -> DataFrame:
     t = GridTables(spark, root)
-    return fleet.refurbishment_impact(_analysis(spark, root), t.unit_outages, clip_year)
+    return fleet.refurbishment_impact(_output_and_price(spark, root), t.unit_outages, clip_year)
 
 
 def derive_hydro_caps(spark: SparkSession, root: str) -> DataFrame:
     return findings.derive_hydro_caps(GridTables(spark, root).stored_generation)
 
 
-def derive_hydro_caps_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    return findings.derive_hydro_caps(GridTables(spark, root).stored_generation, approx_accuracy=accuracy)
+def derive_hydro_caps_approx(spark: SparkSession, root: str) -> DataFrame:
+    return findings.derive_hydro_caps(GridTables(spark, root).stored_generation, observed=True)
 
 
 def key_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +209,7 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return findings.price_extremes(_analysis(spark, root))
+    return findings.price_extremes(_output_and_price(spark, root))
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridmeld.functions.columns import in_years, ntz_literal
 from gridmeld.operators import load, marts
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, IngestParams, ModelParams
-from gridmeld.session import cut_lineage, scratch_path, small_side
+from gridmeld.session import cut_lineage, scratch_path
 from gridmeld.sinks import parquet as sink
 from gridmeld.sources.tables import GridTables, table_path
 
@@ -79,13 +79,16 @@ def ingest_feeds(
 
 
 def rebuild_marts(spark: SparkSession, store_root: str, params: ModelParams = DEFAULT_MODEL) -> None:
-    """Rebuild fact_grid_demand and fact_counterfactual from the stored tables."""
+    """Publish new versions of fact_grid_demand and fact_counterfactual from the stored tables.
+
+    Readers take the newest version, which holds nothing of the tables' earlier contents.
+    """
     t, store = GridTables(spark, store_root), Store(store_root)
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
-    sink.overwrite_partitions(_year_partitioned(fact), store.fact_grid_demand)
-    stored_fact = spark.read.parquet(store.fact_grid_demand).select(*marts.FACT_COLUMNS)
+    sink.publish_version(_year_partitioned(fact), store.fact_grid_demand, sink.MART_PARTITIONS)
+    stored_fact = sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
     mart = marts.counterfactual_from_fact(stored_fact, t.hydro_caps, params)
-    sink.overwrite_partitions(_year_partitioned(mart), store.fact_counterfactual)
+    sink.publish_version(_year_partitioned(mart), store.fact_counterfactual, sink.MART_PARTITIONS)
 
 
 def export_mart(spark: SparkSession, mart: DataFrame, export_root: str) -> DataFrame:
@@ -93,7 +96,7 @@ def export_mart(spark: SparkSession, mart: DataFrame, export_root: str) -> DataF
 
     The counts are read back from the published files, so they describe what readers see.
     """
-    folder = sink.publish_version(_year_partitioned(mart), export_root)
+    folder = sink.publish_version(_year_partitioned(mart), export_root, spread=("zone_id",))
     written = spark.read.parquet(folder)
     return written.groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
 
@@ -106,7 +109,7 @@ def ingest_all_feeds_into(
     summary = ingest_feeds(spark, reports_root, store_root, params)
     rebuild_marts(spark, store_root, model)
     store = Store(store_root)
-    export_mart(spark, spark.read.parquet(store.fact_counterfactual).select(*marts.MART_COLUMNS), store.export)
+    export_mart(spark, sink.read_published(spark, store.fact_counterfactual).select(*marts.MART_COLUMNS), store.export)
     return summary
 
 
@@ -151,13 +154,13 @@ def refresh_mart_years(
     tables to it is a semi-join against a checkpointed lookup.
     """
     t = GridTables(spark, store_root)
-    target = mart_path or Store(store_root).fact_counterfactual
+    target = mart_path or sink.latest_version(spark, Store(store_root).fact_counterfactual)
     touched = cut_lineage(touched_zone_years(t, since))
     years = touched.agg(F.min("year"), F.max("year")).first()
     if years[0] is None:
         nothing = [df.where(F.lit(False)) for df in (t.stored_generation, t.stored_demand, t.stored_price)]
         return marts.fact_counterfactual(*nothing, t.hydro_caps, params)
-    keys = small_side(touched)
+    keys = touched
 
     def restrict(df: DataFrame) -> DataFrame:
         ranged = df.where(in_years("datetime", years[0], years[1]))

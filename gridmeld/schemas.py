@@ -101,6 +101,13 @@ DEFLATORS = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("cpi", T.DecimalType(4, 2)),
 ])
+FUEL_CO2_FACTORS = T.StructType([
+    T.StructField("fuel", T.StringType()),
+    T.StructField("co2_factor_gco2_per_kwh", T.IntegerType()),
+    T.StructField("is_nuclear", T.BooleanType()),
+    T.StructField("is_renewable", T.BooleanType()),
+    T.StructField("included_in_counterfactual", T.BooleanType()),
+])
 SCENARIOS = T.StructType([
     T.StructField("scenario_id", T.LongType()),
     T.StructField("reduction_pct", T.IntegerType()),
@@ -119,5 +126,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "hydro_caps": HYDRO_CAPS,
     "unit_outages": UNIT_OUTAGES,
     "deflators": DEFLATORS,
+    "fuel_co2_factors": FUEL_CO2_FACTORS,
     "scenarios": SCENARIOS,
 }

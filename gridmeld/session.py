@@ -1,15 +1,10 @@
-"""Session-level helpers: the shared checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and tables staged in it."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables, visible to every executor.
@@ -47,30 +42,3 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    Lookups such as hydro caps or outage windows grow with the number of zones, so the size is
-    counted rather than assumed. ``bound_by`` is a table with at least as many rows as ``df``
-    (the stored lookup ``df`` is grouped from): counting it needs no shuffle.
-    """
-    counted = df if bound_by is None else bound_by
-    if counted.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    CPU-heavy parsing of a small input (one large row group, say) would otherwise run in one
-    or two tasks. Large inputs have far more splits than cores and are left as they are. Rows
-    are hash-partitioned on ``keys`` (a fine-grained row key), which needs no sort to stay
-    deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df

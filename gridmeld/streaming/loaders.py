@@ -1,9 +1,11 @@
 """Continuous loading of landed report files into the stored tables.
 
-A report folder receives Parquet files of report rows (one or more whole report files each)
-as reports land. A Structured Streaming file source picks them up in landing order; every
-micro-batch runs the batch load of that feed (parse, validate each report file whole, drop
-rejected files, insert only keys not stored yet) and appends the new hours.
+A report folder receives Parquet files of report rows as reports land. A Structured Streaming
+file source picks them up in landing order. A micro-batch only tells which report files have new
+rows: all rows of these files that have landed are read and go through the batch load of the feed
+(parse, validate each report file whole, drop rejected files, insert only keys not stored yet). So
+a report may land in several pieces. It counts as complete once it has the minimum of rows; until
+then nothing of it is loaded, and rows that land later are added.
 
 Progress lives in the checkpoint folder, so a stopped job resumes with the next unread files.
 A micro-batch replayed after a failure re-checks the stored keys and appends only what is
@@ -39,10 +41,14 @@ def _feed_load(feed: str, batch: DataFrame, stored: DataFrame, params: IngestPar
 
 
 def load_batch(
-    spark: SparkSession, feed: str, batch: DataFrame, stored_path: str, params: IngestParams = DEFAULT_INGEST
+    spark: SparkSession, feed: str, batch: DataFrame, reports_path: str, stored_path: str,
+    params: IngestParams = DEFAULT_INGEST,
 ) -> int:
-    """Load one micro-batch of report rows into the stored table at ``stored_path``."""
-    _, stored_name = FEEDS[feed]
+    """Load the report files that ``batch`` touches, as landed in ``reports_path``, into ``stored_path``."""
+    report_name, stored_name = FEEDS[feed]
+    touched = cut_lineage(batch.select("file_path").distinct())
+    landed = spark.read.schema(TABLE_SCHEMAS[report_name]).parquet(reports_path)
+    batch = landed.join(touched, "file_path", "left_semi")
     stored = spark.read.schema(TABLE_SCHEMAS[stored_name]).parquet(stored_path)
     fl = _feed_load(feed, batch, stored, params)
     new_rows = cut_lineage(fl.against(load.stored_in_range(stored, fl.parsed)).rows)
@@ -71,7 +77,7 @@ def start_feed_stream(
     reports = reader.parquet(reports_path)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        load_batch(spark, feed, batch, stored_path, params)
+        load_batch(spark, feed, batch, reports_path, stored_path, params)
 
     writer = reports.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

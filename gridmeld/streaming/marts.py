@@ -18,7 +18,7 @@ from gridmeld.functions.columns import in_years
 from gridmeld.operators import marts, rollups
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 from gridmeld.schemas import TABLE_SCHEMAS
-from gridmeld.session import cut_lineage, small_side
+from gridmeld.session import cut_lineage
 from gridmeld.sinks import parquet as sink
 
 STORED = ("stored_generation", "stored_demand", "stored_price")
@@ -38,10 +38,10 @@ def _touched_stream(spark: SparkSession, stored_paths: dict[str, str], max_files
 
 def _restricted(spark: SparkSession, stored_paths: dict[str, str], touched: DataFrame) -> list[DataFrame]:
     """The stored tables cut to the touched zone-years: a datetime range the scans can prune
-    with, then a semi-join on the (checkpointed, counted) zone-year list."""
+    with, then a semi-join on the (checkpointed) zone-year list."""
     years = touched.agg(F.min("year"), F.max("year")).first()
     y0, y1 = (years[0], years[1]) if years[0] is not None else (0, -1)
-    keys = small_side(touched)
+    keys = touched
     out = []
     for name in STORED:
         df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored_paths[name]).where(in_years("datetime", y0, y1))

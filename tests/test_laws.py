@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gridmeld.operators import profiles, scenarios
+from gridmeld.operators import emissions, profiles, scenarios
 from gridmeld.operators.findings import zone_savings_ranking
 from gridmeld.plans import marts as plans
 from tests.conftest import data_dir
@@ -144,10 +144,49 @@ def test_plans_prune_years_and_broadcast_lookups(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_sketch_path_for_large_groups(spark):
-    # a made-up group of 5,000 prices, large enough for the quantile sketch
-    values = [((i * 7919) % 5000) / 100.0 for i in range(5000)]
+@pytest.mark.parametrize("size", [1, 24, 199, 200, 5000])
+def test_ranked_quantiles_are_the_nearest_ranks(spark, size):
+    # made-up prices, half of them repeated
+    values = [((i * 7919) % size // 2) / 100.0 for i in range(size)]
     df = spark.createDataFrame([(1, v) for v in values], "g INT, v DOUBLE")
     out = profiles.ranked_quantiles(df, ["g"], "v", profiles.PRICE_QUANTILES, profiles.QUANTILE_NAMES).first()
     for q, name in zip(profiles.PRICE_QUANTILES, profiles.QUANTILE_NAMES):
-        assert _rank_ok(values, q, out[name], 0.01), name
+        assert out[name] == sorted(values)[math.floor(q * (size - 1) + 0.5)], name
+    assert out["n"] == size and math.isclose(out["total"], sum(values), abs_tol=1e-6)
+
+
+def test_reports_read_only_the_tables_they_need(spark):
+    root = data_dir("sf0.001")
+    scans = lambda df: {n for n in ("generation", "demand", "price") if any(f"stored_{n}.parquet" in f for f in df.inputFiles())}
+    assert scans(plans.hourly_mix(spark, root)) == {"generation"}
+    assert scans(plans.month_hour_heatmap(spark, root)) == {"generation", "price"}
+
+
+def test_two_hours_correlate_exactly_and_have_no_t(spark):
+    rows = spark.createDataFrame([(1, 10, 70, 100, 3.1), (1, 20, 30, 90, 7.7)], "zone_id INT, gas_mw INT, nuclear_mw INT, total_mw INT, actual_price DOUBLE")
+    out = {r["pair"]: (r["n"], r["r"], r["t"]) for r in profiles.hourly_correlations(rows).collect()}
+    assert out == {"gas_price": (2, 1.0, None), "nuclear_price": (2, -1.0, None), "nuclear_gas": (2, -1.0, None)}
+
+
+def test_import_runs_end_at_gaps(spark):
+    hours = [("2016-12-31 22:00", 5), ("2016-12-31 23:00", 9), ("2017-01-01 00:00", 9), ("2017-01-01 02:00", 1), ("2017-01-01 03:00", 0), ("2017-01-01 04:00", None)]
+    rows = spark.createDataFrame(hours, "t STRING, import_fill_mw INT").selectExpr("1L AS zone_id", "CAST(t AS TIMESTAMP_NTZ) AS datetime", "import_fill_mw")
+    out = sorted(tuple(str(x) for x in r) for r in emissions.import_runs(rows).collect())
+    assert out == [
+        ("1", "2016-12-31 22:00:00", "2017-01-01 00:00:00", "3", "23", "9", "2016-12-31 23:00:00"),
+        ("1", "2017-01-01 02:00:00", "2017-01-01 02:00:00", "1", "1", "1", "2017-01-01 02:00:00"),
+    ]
+
+
+def test_carbon_footprint_of_one_hour(spark):
+    gen = spark.createDataFrame([(1, 100, 10, 20, 5, 5, 10)], "zone_id LONG, nuclear_mw INT, gas_mw INT, hydro_mw INT, wind_mw INT, solar_mw INT, biofuel_mw INT")
+    gen = gen.selectExpr("*", "TIMESTAMP_NTZ'2016-03-01 05:00:00' AS datetime")
+    caps = spark.createDataFrame([(1, 3, 50)], "zone_id LONG, month INT, hydro_seasonal_max_mw INT")
+    kinds = [("NUCLEAR", 10, False, False), ("GAS", 500, False, True), ("HYDRO", 20, True, True), ("WIND", 10, True, False), ("SOLAR", 40, True, False), ("BIOFUEL", 200, False, False)]
+    factors = spark.createDataFrame(kinds, "fuel STRING, co2_factor_gco2_per_kwh INT, is_renewable BOOLEAN, included_in_counterfactual BOOLEAN")
+    got = emissions.carbon_footprint(gen, caps, factors).first()
+    # 30 MW of spare hydro and 70 MW of gas replace 100 MW of nuclear.
+    made, replaced = 1000 + 5000 + 400 + 50 + 200 + 2000, 5000 + 400 + 50 + 200 + 2000 + 30 * 20 + 70 * 500
+    want = (1, 2016, made / 1000, replaced / 1000, made / 150, replaced / 150, 100 * 30 / 150)
+    assert all(math.isclose(a, b) for a, b in zip(got, want))
+    assert emissions.carbon_footprint(gen, caps, factors.where("fuel != 'WIND'")).first()["renewable_share_pct"] is None

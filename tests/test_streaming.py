@@ -51,6 +51,22 @@ def test_generation_stream_survives_restart(spark):
     assert_same_rows(appended.select(*cols), [tuple(r) for r in batch.collect()])
 
 
+def test_a_report_landed_in_pieces_loads_whole(spark):
+    root = data_dir("sf0.01")
+    lines = read_table(spark, root, "demand_report_lines")
+    want = ingest.ingest_demand(spark, root).select("zone_id", "datetime", "ontario_demand_mw").collect()
+    assert want
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="cp-")
+    stored = tempfile.mkdtemp(prefix="stored-") + "/stored_demand"
+    initial = read_table(spark, root, "stored_demand")
+    _copy(spark, initial, stored)
+    for piece in ("line_no % 2 = 0", "line_no % 2 = 1"):
+        lines.where(piece).coalesce(1).write.mode("append").parquet(landing)
+        loaders.start_feed_stream(spark, "demand", landing, stored, checkpoint, max_files_per_trigger=1).awaitTermination()
+    appended = spark.read.parquet(stored).join(initial.select("zone_id", "datetime"), ["zone_id", "datetime"], "left_anti")
+    assert_same_rows(appended.select("zone_id", "datetime", "ontario_demand_mw"), [tuple(r) for r in want])
+
+
 def test_demand_and_price_streams_match_batch_loads(spark):
     root = data_dir("odd")
     for feed, report, stored_name, batch_job in (
