@@ -143,7 +143,7 @@ def validate_price(parsed: DataFrame, params: IngestParams = DEFAULT_INGEST) ->
     return out.select(
         "file_path", "zone_id", "source_year", "data_lines", "parse_failures", "null_prices",
         "mean_hoep", "min_hoep", "max_hoep",
-        (F.col("max_hoep") > params.price_warn_high).alias("warn_high"),
-        (F.col("min_hoep") < params.price_warn_low).alias("warn_low"),
+        F.coalesce(F.col("max_hoep") > params.price_warn_high, F.lit(False)).alias("warn_high"),
+        F.coalesce(F.col("min_hoep") < params.price_warn_low, F.lit(False)).alias("warn_low"),
         price_accepted(_cols(rule), params).alias("accepted"),
     )

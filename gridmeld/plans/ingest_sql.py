@@ -169,7 +169,7 @@ SELECT *, parse_failures = 0 AND data_lines >= {min_rows} AND NOT all_zero AS ac
 def validate_price_sql(min_rows: int = 8352, min_rows_2025: int = 2800) -> str:
     return f"""
 SELECT file_path, zone_id, source_year, data_lines, parse_failures, null_prices, mean_hoep, min_hoep,
-       max_hoep, max_hoep > 2000 AS warn_high, min_hoep < -200 AS warn_low,
+       max_hoep, coalesce(max_hoep > 2000, false) AS warn_high, coalesce(min_hoep < -200, false) AS warn_low,
        parse_failures = 0 AND data_lines >= CASE WHEN source_year = 2025 THEN {min_rows_2025} ELSE {min_rows} END
          AS accepted
 FROM (
