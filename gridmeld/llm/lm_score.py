@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ CONTEXTS = 24  # classes of the previous word's count, by powers of two
 BIN_WIDTH = 0.05  # of the natural logarithm of the ratio between the two estimates
 
 
+def pack(counts: np.ndarray) -> bytes:
+    """Compressed counts: most are 0 or 1."""
+    return zstandard.compress(counts.astype("<i8").tobytes(), 1)
+
+
+def unpack(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(counts), "<i8")
+
+
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 300_000:
@@ -75,7 +85,7 @@ class Block:
         for distinct, _, counts, order, ends in self.grams:
             at = order[ends[part] : ends[part + 1]]
             upper = (distinct[at] >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            out += [upper.tobytes(), counts[at].astype("<i8").tobytes()]
+            out += [upper.tobytes(), pack(counts[at])]
         return out
 
     def totals(self, received: pd.DataFrame) -> list[np.ndarray]:
@@ -84,7 +94,7 @@ class Block:
         for (_, place, counts, order, ends), column in zip(self.grams, ("words", "pairs")):
             total = counts.copy()
             for part, more in zip(received["part"], received[column]):
-                total[order[ends[part] : ends[part + 1]]] += np.frombuffer(more, "<i8")
+                total[order[ends[part] : ends[part + 1]]] += unpack(more)
             out.append(total[place])
         return out
 
@@ -98,11 +108,11 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = np.cumsum([0, *map(len, keys)])
         wide = np.zeros((sizes[-1], 8), np.uint8)
         wide[:, :6] = np.concatenate(keys)
-        counts = np.concatenate([np.frombuffer(x, "<i8") for x in rows[f"{name}_n"]])
+        counts = np.concatenate([unpack(x) for x in rows[f"{name}_n"]])
         distinct, place = np.unique(wide.view("<u8").ravel(), return_inverse=True)
         total = np.bincount(place, counts, len(distinct)).astype(np.int64)
-        others = (total[place] - counts).astype("<i8")
-        out[name] = [others[a:b].tobytes() for a, b in zip(sizes[:-1], sizes[1:])]
+        others = total[place] - counts
+        out[name] = [pack(others[a:b]) for a, b in zip(sizes[:-1], sizes[1:])]
         if name == "words":
             n_words, n_distinct = int(total.sum()), int((total > 0).sum())
     totals = pd.DataFrame({"block": [-1], "part": [0], "words": [b""], "pairs": [b""], "n": n_words, "v": n_distinct})
