@@ -83,3 +83,43 @@ def refurbishment_impact(rows: DataFrame, outages: DataFrame, clip_year: int = 2
         mean("s_price_in", "n_price_in").alias("price_in"),
         mean("s_price_out", "n_price_out").alias("price_out"),
     )
+
+
+def model_backtest(rows: DataFrame, outages: DataFrame, clip_year: int = 2025) -> DataFrame:
+    """The price rise the model predicts for each outage window against the rise observed.
+
+    Inside a window the zone lost part of its nuclear output. The model says what losing all of it
+    adds to the price (``price_delta``), so it predicts that share of the rise. The baseline is the
+    zone's hours outside all its windows. As in ``refurbishment_impact``, the mart is first reduced
+    to one row per zone and year.
+    """
+    measures = ("nuclear_mw", "price_delta", "actual_price")
+    sums = rows.groupBy("zone_id", "year").agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[F.count(c).alias(f"n_{c}") for c in measures], *[F.sum(c).alias(f"s_{c}") for c in measures],
+    )
+    windows = outages.select("outage_id", "zone_id", "unit", "start_year", _window_end(clip_year).alias("window_end"))
+    within = (F.col("year") >= F.col("start_year")) & (F.col("year") < F.col("window_end"))
+    out_years = sums.select("zone_id", "year").join(windows, "zone_id").where(within).select("zone_id", "year").distinct()
+    sums = sums.join(out_years.withColumn("out", F.lit(True)), ["zone_id", "year"], "left")
+
+    def total(c: str, where: F.Column) -> F.Column:
+        return F.sum(F.when(where, F.col(c)))
+
+    def mean(c: str, where: F.Column) -> F.Column:
+        return total(f"s_{c}", where).cast("double") / F.nullif(total(f"n_{c}", where), F.lit(0))
+
+    baseline = F.col("out").isNull()
+    found = sums.join(windows, "zone_id").groupBy("outage_id", "zone_id", "unit").agg(
+        F.coalesce(total("hours", within), F.lit(0)).cast("long").alias("hours_in"),
+        F.coalesce(total("hours", baseline), F.lit(0)).cast("long").alias("hours_baseline"),
+        (100 * (1 - mean("nuclear_mw", within) / F.nullif(mean("nuclear_mw", baseline), F.lit(0.0)))).alias("lost_pct"),
+        mean("price_delta", baseline).alias("full_rise"),
+        (mean("actual_price", within) - mean("actual_price", baseline)).alias("observed_rise"),
+    )
+    found = found.withColumn("predicted_rise", F.col("lost_pct") / 100 * F.col("full_rise"))
+    error = 100 * (F.col("predicted_rise") - F.col("observed_rise")) / F.nullif(F.abs("observed_rise"), F.lit(0.0))
+    return found.select(
+        "outage_id", "zone_id", "unit", "hours_in", "hours_baseline", "lost_pct", "predicted_rise", "observed_rise",
+        error.alias("error_pct"),
+    )

@@ -163,6 +163,24 @@ def load_report(load: FeedLoad) -> DataFrame:
     )
 
 
+def file_report(load: FeedLoad) -> DataFrame:
+    """Per landed file: whether it was accepted, and its hours offered, inserted and skipped.
+
+    Nothing of a rejected file is inserted or skipped. A file without data rows is rejected.
+    """
+    verdicts = load.verdicts.select("file_path", F.col("accepted").alias("ok"), F.col("offered").alias("rows"))
+    inserted = load.winners.groupBy("file_path").agg(F.count(F.lit(1)).alias("new"))
+    found = load.files.join(verdicts, "file_path", "left").join(inserted, "file_path", "left")
+    offered = F.coalesce("rows", F.lit(0)).cast("long")
+    accepted = F.coalesce("ok", F.lit(False)) & (offered > 0)
+    new = F.coalesce("new", F.lit(0)).cast("long")
+    return found.select(
+        F.lit(load.feed).alias("feed"), "file_path", "zone_id", "source_year", accepted.alias("accepted"),
+        offered.alias("offered"), new.alias("inserted"),
+        F.when(accepted, offered - new).otherwise(F.lit(0)).cast("long").alias("skipped"),
+    )
+
+
 def feed_summary(load: FeedLoad, inserted_rows: DataFrame | None = None) -> DataFrame:
     """One row for the feed: batches, rejected batches, rows offered and rows inserted.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeld.operators import audits, load, parse, validate
+from gridmeld.operators import audits, fleet, load, marts, parse, validate
 from gridmeld.params import DEFAULT_INGEST, IngestParams
 from gridmeld.sources.tables import GridTables
 
@@ -139,3 +139,16 @@ def report_availability(spark: SparkSession, root: str) -> DataFrame:
         validate.report_files(t.demand_report_lines),
         validate.report_files(t.price_report_lines),
     )
+
+
+def model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed price rise per nuclear outage, over the stored and the landed hours."""
+    t = GridTables(spark, root)
+    history = [
+        stored.unionByName(new) for stored, new in (
+            (t.stored_generation, ingest_generation(spark, root)),
+            (t.stored_demand, ingest_demand(spark, root)),
+            (t.stored_price, ingest_price(spark, root)),
+        )
+    ]
+    return fleet.model_backtest(marts.analysis_rows(*history, t.hydro_caps), t.unit_outages)

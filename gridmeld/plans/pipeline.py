@@ -14,17 +14,29 @@ re-read the table they describe.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeld.functions.columns import in_years, ntz_literal
+from gridmeld.functions.columns import in_years, ntz_literal, utc_now
 from gridmeld.operators import load, marts
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, IngestParams, ModelParams
 from gridmeld.session import cut_lineage, scratch_path
 from gridmeld.sinks import parquet as sink
-from gridmeld.sources.tables import GridTables, table_path
+from gridmeld.sources import landed
+from gridmeld.sources.tables import GridTables, read_table, table_path
+
+log = logging.getLogger(__name__)
+
+# Each feed's report table and stored table.
+FEED_TABLES = {
+    "generation": ("gen_report_days", "stored_generation"),
+    "demand": ("demand_report_lines", "stored_demand"),
+    "price": ("price_report_lines", "stored_price"),
+}
 
 
 @dataclass(frozen=True)
@@ -48,47 +60,102 @@ class Store:
     def export(self) -> str:
         return f"{self.root.rstrip('/')}/export/fact_counterfactual"
 
+    @property
+    def load_reports(self) -> str:
+        return f"{self.root.rstrip('/')}/load_reports"
+
 
 def _year_partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("datetime"))
 
 
+def report_tables(spark: SparkSession, reports_root: str) -> dict[str, DataFrame]:
+    """The report table of each feed under ``reports_root``."""
+    return {feed: read_table(spark, reports_root, report) for feed, (report, _) in FEED_TABLES.items()}
+
+
+def load_feed(
+    spark: SparkSession, feed: str, reports: DataFrame, store_root: str, params: IngestParams = DEFAULT_INGEST
+) -> load.FeedLoad:
+    """Load one feed's reports into its stored table; the result's ``rows`` are the hours added.
+
+    Parsed rows and verdicts are checkpointed, so each report is parsed once; the new rows are
+    checkpointed too, which cuts their lineage to the stored table. Every file's verdict and counts
+    are added to the store's ``load_reports`` before the hours are appended: should the job die in
+    between, the rerun reports the file again, and a file's newest report is always right.
+    """
+    table = FEED_TABLES[feed][1]
+    stored = read_table(spark, store_root, table)
+    if feed == "generation":
+        found = load.load_generation(reports, stored, params.min_rows, keep=cut_lineage)
+    elif feed == "demand":
+        found = load.load_demand(reports, stored, params.min_rows, keep=cut_lineage)
+    else:
+        found = load.load_price(reports, stored, params, keep=cut_lineage)
+    found = found.against(load.stored_in_range(stored, found.parsed))
+    winners = cut_lineage(found.winners.withColumn("loaded_at", utc_now()))
+    found = replace(found, winners=winners, rows=winners.select(*load.KEY, *found.values, "source_year", "loaded_at"))
+    report = load.file_report(found).withColumn("reported_at", utc_now())
+    report.write.mode("append").parquet(Store(store_root).load_reports)
+    sink.append_rows(found.rows, Store(store_root).table(table))
+    return found
+
+
 def ingest_feeds(
     spark: SparkSession, reports_root: str, store_root: str, params: IngestParams = DEFAULT_INGEST
 ) -> DataFrame:
-    """Load the three feeds into the store's stored tables and return one summary row per feed.
+    """Load the three feeds into the store's stored tables and return one summary row per feed."""
+    loads = [load_feed(spark, feed, df, store_root, params) for feed, df in report_tables(spark, reports_root).items()]
+    return reduce(DataFrame.unionByName, [load.feed_summary(x) for x in loads])
+
 
-    Parsed rows and verdicts are checkpointed, so each report is parsed once; each feed's new
-    rows are checkpointed too (cutting lineage to the stored table), counted, and only then
-    appended.
+def load_report_files(
+    spark: SparkSession, landing_root: str, store_root: str, feeds: tuple[str, ...] = tuple(FEED_TABLES),
+    params: IngestParams = DEFAULT_INGEST, model: ModelParams = DEFAULT_MODEL,
+) -> DataFrame:
+    """The whole load from landed XML and CSV files: store new hours, rebuild and export the mart.
+
+    ``landing_root`` has a folder of labelled files for each feed (see ``sources.landed``). Returns
+    each file's verdict and its numbers of hours offered, inserted and skipped.
     """
-    reports, store = GridTables(spark, reports_root), GridTables(spark, store_root)
-    loads = [
-        load.load_generation(reports.gen_report_days, store.stored_generation, params.min_rows, keep=cut_lineage),
-        load.load_demand(reports.demand_report_lines, store.stored_demand, params.min_rows, keep=cut_lineage),
-        load.load_price(reports.price_report_lines, store.stored_price, params, keep=cut_lineage),
-    ]
-    targets = {"generation": "stored_generation", "demand": "stored_demand", "price": "stored_price"}
-    summaries = []
-    for feed_load in loads:
-        feed_load = feed_load.against(load.stored_in_range(getattr(store, targets[feed_load.feed]), feed_load.parsed))
-        new_rows = cut_lineage(feed_load.rows)
-        summaries.append(cut_lineage(load.feed_summary(feed_load, new_rows)))
-        sink.append_rows(new_rows, Store(store_root).table(targets[feed_load.feed]))
-    return summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
+    loads = [load_feed(spark, feed, landed.read_labelled(spark, feed, f"{landing_root}/{feed}"), store_root, params)
+             for feed in feeds]
+    build_fact_counterfactual(spark, store_root, store_root, model)
+    return reduce(DataFrame.unionByName, [load.file_report(x) for x in loads])
 
 
-def rebuild_marts(spark: SparkSession, store_root: str, params: ModelParams = DEFAULT_MODEL) -> None:
-    """Publish new versions of fact_grid_demand and fact_counterfactual from the stored tables.
+def build_fact_grid_demand(spark: SparkSession, root: str, mart_root: str | None = None) -> DataFrame:
+    """Publish a new version of the hourly fact table from the stored tables under ``root``.
 
-    Readers take the newest version, which holds nothing of the tables' earlier contents.
+    Readers take the newest version, which holds nothing of the table's earlier contents. Without
+    ``mart_root`` it goes to a new folder under the shared checkpoint root.
     """
-    t, store = GridTables(spark, store_root), Store(store_root)
+    t, store = GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
     sink.publish_version(_year_partitioned(fact), store.fact_grid_demand, sink.MART_PARTITIONS)
-    stored_fact = sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
-    mart = marts.counterfactual_from_fact(stored_fact, t.hydro_caps, params)
+    return sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
+
+
+def rebuild_marts(
+    spark: SparkSession, root: str, params: ModelParams = DEFAULT_MODEL, mart_root: str | None = None
+) -> DataFrame:
+    """Publish new versions of both fact tables (beside the stored tables, or under ``mart_root``)."""
+    store = Store(mart_root or root)
+    fact = build_fact_grid_demand(spark, root, store.root)
+    mart = marts.counterfactual_from_fact(fact, GridTables(spark, root).hydro_caps, params)
     sink.publish_version(_year_partitioned(mart), store.fact_counterfactual, sink.MART_PARTITIONS)
+    return sink.read_published(spark, store.fact_counterfactual).select(*marts.MART_COLUMNS)
+
+
+def build_fact_counterfactual(
+    spark: SparkSession, root: str, mart_root: str | None = None, params: ModelParams = DEFAULT_MODEL
+) -> DataFrame:
+    """Rebuild both fact tables, export the counterfactual mart and log how many rows that wrote."""
+    store = Store(mart_root or scratch_path(spark, "marts"))
+    mart = rebuild_marts(spark, root, params, store.root)
+    written = export_mart(spark, mart, store.export).agg(F.sum("rows_written")).first()[0]
+    log.info("exported %d rows to %s", written or 0, store.export)
+    return mart
 
 
 def export_mart(spark: SparkSession, mart: DataFrame, export_root: str) -> DataFrame:
@@ -96,9 +163,8 @@ def export_mart(spark: SparkSession, mart: DataFrame, export_root: str) -> DataF
 
     The counts are read back from the published files, so they describe what readers see.
     """
-    folder = sink.publish_version(_year_partitioned(mart), export_root, spread=("zone_id",))
-    written = spark.read.parquet(folder)
-    return written.groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
+    sink.publish_version(_year_partitioned(mart), export_root, spread=("zone_id",))
+    return sink.read_published(spark, export_root).groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def ingest_all_feeds_into(
@@ -107,9 +173,7 @@ def ingest_all_feeds_into(
 ) -> DataFrame:
     """Ingest the three feeds, rebuild both marts and export the counterfactual mart."""
     summary = ingest_feeds(spark, reports_root, store_root, params)
-    rebuild_marts(spark, store_root, model)
-    store = Store(store_root)
-    export_mart(spark, sink.read_published(spark, store.fact_counterfactual).select(*marts.MART_COLUMNS), store.export)
+    build_fact_counterfactual(spark, store_root, store_root, model)
     return summary
 
 
