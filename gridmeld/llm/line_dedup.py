@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmeld.llm.components import connected_components
-from gridmeld.session import staged
+from gridmeld.session import scratch_path, staged
 from gridmeld.sources.tables import read_table
 
 MAX_EDITS = 2
@@ -85,16 +85,32 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     return last.between(0, width - 1) & (reached == 1)
 
 
+def staged_in_buckets(df: DataFrame, column: str) -> DataFrame:
+    """``df`` written to the shared scratch folder, so that joins and groups on ``column`` leave it in place.
+
+    There is a bucket for each shuffle partition: after an aggregate by ``column`` each task's rows
+    are in the right buckets already. Only the catalog knows buckets, so the table has a name for a moment.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "buckets")
+    name = "lines_" + path[-32:]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).option("compression", "zstd").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return table
+
+
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b) for all pairs of different lines at most ``edits`` apart, from distinct (line_id, line, size)."""
     long = lines.where(F.col("size") >= max(min_chars, edits + 1))
-    key = Window.partitionBy(F.shiftright("key", 1))
+    key = Window.partitionBy("key")
     shared = staged(
         long.select("line_id", F.explode(substring_keys(F.col("line"), F.col("size"), edits)).alias("key"))
+        .select(F.pmod("key", F.lit(2)).alias("own"), F.shiftright("key", 1).alias("key"), "line_id")
         .withColumns({"low": F.min("line_id").over(key), "high": F.max("line_id").over(key)})
         .where("low < high")
-        .groupBy(F.shiftright("key", 1).alias("key"), "line_id")
-        .agg(F.max(F.pmod("key", F.lit(2))).alias("own")),
+        .groupBy("key", "line_id")
+        .agg(F.max("own").alias("own")),
         "line-keys",
     )
     # Few lines share a key with another one: from here on, only these and their texts are moved.
@@ -131,12 +147,12 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     )
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     where = F.struct("doc_id", "line_no")
-    distinct = staged(
+    distinct = staged_in_buckets(
         lines.where("line != ''")
         .groupBy("line_id")
         .agg(F.min(where).alias("first"), F.count("*").alias("copies"), F.first("line").alias("line"))
         .withColumn("size", F.char_length("line")),
-        "distinct-lines",
+        "line_id",
     )
     links = staged(similar_lines(distinct.select("line_id", "line", "size"), edits, min_chars), "line-links")
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
