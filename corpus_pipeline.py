@@ -22,7 +22,8 @@ from gridmeld.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the ``labels`` table, scores at one half or more."""
     model = fit_on_open_folds(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    scored = score_quality(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where("quality_score >= 0.5").select("doc.*")
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
