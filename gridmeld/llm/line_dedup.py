@@ -178,24 +178,29 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int
     """``docs`` with only the first line of every class left in the texts.
 
     Documents that lose all their lines go. ``n_chars``, where present, is counted anew for changed
-    texts. Null texts, blank lines and all other columns stay as they are.
+    texts. Null texts, blank lines and all other columns stay as they are. Rows with the same id and
+    text are one document and keep the same lines; null ids come first.
     """
-    classes = line_classes(docs, edits, min_chars)
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
     flags = (
-        classes.groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "is_first"))).alias("lines"), F.min("is_first").alias("whole"))
+        line_classes(docs.select(document, "text"), edits, min_chars)
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_set(F.struct("line_no", "is_first"))).alias("lines"), F.min("is_first").alias("whole"))
         .where("not whole")
         .select("doc_id", F.col("lines.is_first").alias("stays"))
     )
-    joined = docs.join(flags.withColumnRenamed("doc_id", "changed_id"), docs["doc_id"] == F.col("changed_id"), "left")
-    left = F.filter(F.split("text", "\n"), lambda _, i: F.get("stays", i))
-    changed = joined.withColumn("text", F.when(F.col("stays").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-    changed = changed.where(F.col("stays").isNull() | (F.trim("text") != ""))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn(
-            "n_chars", F.when(F.col("stays").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long"))
+    text = F.col("row.text")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: F.get("stays", i)), "\n")
+    joined = docs.select(document, F.struct("*").alias("row")).join(flags, "doc_id", "left").select(
+        "row", F.col("stays").isNotNull().alias("changed"), F.when(F.col("stays").isNull(), text).otherwise(left).alias("left")
+    )
+    new = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
+    return joined.where("not changed or trim(left) != ''").select(
+        *(
+            F.when(F.col("changed"), new[x]).otherwise(F.col("row")[x]).alias(x) if x in new else F.col("row")[x].alias(x)
+            for x in docs.columns
         )
-    return changed.select(docs.columns)
+    )
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
