@@ -1,7 +1,10 @@
-"""SentencePiece encoding and decoding by the best-scoring segmentation into pieces.
+"""SentencePiece encoding and decoding, by the rule that the model was trained for.
 
-Scores of pieces add up, so the best path over a text is a product of matrices in the max-plus
-semiring. A long document is cut into chunks of fixed length. Each chunk yields a matrix: for every
+Models trained by merges are encoded by their merges. No piece crosses into the next word, so a
+long document is cut where words begin, and its parts are encoded independently.
+
+Unigram models take the segmentation with the best sum of piece scores. Scores add up, so the best
+path over a text is a product of matrices in the max-plus semiring. A long document is cut into chunks of fixed length. Each chunk yields a matrix: for every
 number of characters that a piece from the chunk before reaches into it, and every number by which
 its own last piece reaches into the next, the best score. The matrices combine associatively into
 the best state at every cut, after which all chunks are traced back independently.
@@ -20,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from gridmeld.session import staged
 from gridmeld.sources.tables import read_table
@@ -31,15 +34,13 @@ REMEMBERED = 200_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types of the model format
 UNKNOWN_PENALTY = 10.0
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
 
 class PieceCodec:
-    """Encodes and decodes with the pieces and scores of a SentencePiece model file."""
+    """Encodes and decodes with the pieces and scores of a unigram model."""
 
-    def __init__(self, path: str):
-        model = sentencepiece_model_pb2.ModelProto()
-        with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+    def __init__(self, model: sentencepiece_model_pb2.ModelProto):
         spec = model.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.escape_whitespaces:
             raise ValueError("only models that keep the text unchanged can be decoded exactly")
@@ -122,13 +123,18 @@ class PieceCodec:
     def encode(self, spaced: str) -> np.ndarray:
         return np.fromiter(chain.from_iterable(self.unit(x)[1] for x in UNIT.findall(spaced)), np.int32)
 
+    def chunks(self, text: str, size: int) -> Iterator[tuple[str, int]]:
+        """The text in chunks of ``size`` characters, each with what its last piece may reach, and its own length."""
+        for at in range(0, len(text), size):
+            yield text[at : at + size + self.reach - 1], min(size, len(text) - at)
+
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[len(self.prefix) :]
 
     def _words(self, text: str, size: int) -> tuple[int, int]:
         """The first and last place inside the chunk where a word begins; 0, 0 without any."""
-        first = re.search(f"(?<=[^{SPACE}]){SPACE}", text[:size])
+        first = WORD_START.search(text[:size])
         if not first:
             return 0, 0
         last = size
@@ -169,9 +175,44 @@ class PieceCodec:
         ))
 
 
+class MergeCodec(PieceCodec):
+    """Encodes with the merges of the model. Its chunks end where a word begins, so that no piece
+    reaches into the next one and a cut has only one state."""
+
+    def __init__(self, model: sentencepiece_model_pb2.ModelProto):
+        super().__init__(model)
+        self.reach = 1
+        bare = sentencepiece_model_pb2.ModelProto()
+        bare.CopyFrom(model)
+        bare.normalizer_spec.add_dummy_prefix = False  # ``spaced`` adds it, once for a text of many chunks
+        self.merges = SentencePieceProcessor(model_proto=bare.SerializeToString())
+
+    def encode(self, spaced: str) -> np.ndarray:
+        return np.array(self.merges.encode(spaced), np.int32)
+
+    def chunks(self, text: str, size: int) -> Iterator[tuple[str, int]]:
+        at = 0
+        while at < len(text):
+            found = WORD_START.search(text, at + size)
+            end = found.start() if found else len(text)
+            yield text[at:end], end - at
+            at = end
+
+    def transfer(self, text: str, size: int) -> np.ndarray:
+        return np.zeros((1, 1))
+
+    def encode_chunk(self, text: str, size: int, enter: int, leave: int) -> np.ndarray:
+        return self.encode(text)
+
+
 @cache
 def piece_codec(name: str, folder: str | None) -> PieceCodec:
-    return PieceCodec(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+    """The codec for a SentencePiece model file."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        model.ParseFromString(file.read())
+    unigram = model.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    return PieceCodec(model) if unigram else MergeCodec(model)
 
 
 def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -219,10 +260,8 @@ def encode_documents(docs: DataFrame, model: str, folder: str | None = None, chu
         codec = piece_codec(model, folder)
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
-                text = codec.spaced(text)
-                for k, at in enumerate(range(0, len(text), chunk)):
-                    size = min(chunk, len(text) - at)
-                    yield pd.DataFrame({"row": [row], "k": [k], "size": [size], "part": [text[at : at + size + codec.reach - 1]]})
+                for k, (part, size) in enumerate(codec.chunks(codec.spaced(text), chunk)):
+                    yield pd.DataFrame({"row": [row], "k": [k], "size": [size], "part": [part]})
 
     def transfer(part: pd.Series, size: pd.Series) -> pd.Series:
         codec = piece_codec(model, folder)

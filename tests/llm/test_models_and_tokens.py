@@ -61,8 +61,20 @@ def test_probabilities_equal_the_formula(spark):
 
 
 @pytest.fixture(scope="module")
-def codec():
-    return pieces.piece_codec("piece_bpe_32k.model", None)
+def unigram_folder(tmp_path_factory):
+    """The piece vocabulary as a unigram model."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    folder = tmp_path_factory.mktemp("pieces")
+    (folder / "unigram.model").write_bytes(model.SerializeToString())
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def codec(unigram_folder):
+    return pieces.piece_codec("unigram.model", unigram_folder)
 
 
 def _score(codec, ids) -> float:
@@ -70,12 +82,19 @@ def _score(codec, ids) -> float:
     return sum(by_id.get(int(k), 0.0) for k in ids)
 
 
-def test_pieces_score_at_least_as_high_as_the_library(codec):
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        model.ParseFromString(file.read())
-    model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
-    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+@pytest.mark.parametrize("chunk", [300, pieces.CHUNK_CHARS])
+def test_merged_pieces_equal_the_library(spark, chunk):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir("sf0.001"), "documents").select("text").limit(20)
+    odd = ["The weather", "  two  spaces  ", " ", "a" * 100 + " ", "漢字é\n\n 😀\t" * 20, "", None]
+    docs = docs.union(spark.createDataFrame([(x,) for x in odd], "text STRING"))
+    rows = pieces.encode_documents(docs, "piece_bpe_32k.model", chunk=chunk).collect()
+    assert len(rows) == docs.count() and all(r["decodes"] for r in rows)
+    assert all(r["piece_ids"] == library.encode(r["text"] or "") for r in rows)
+
+
+def test_pieces_score_at_least_as_high_as_the_library(codec, unigram_folder):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(unigram_folder, "unigram.model"))
     for text in ("the heated station", "Où est la gare ?", "in an onion", "a  b\nc"):
         ids = codec.encode(codec.spaced(text))
         assert codec.decode(ids) == text and _score(codec, ids) >= _score(codec, library.encode(text))
@@ -92,11 +111,12 @@ def test_chunks_encode_like_the_whole(codec):
         assert _score(codec, ids) == _score(codec, codec.encode(spaced))
 
 
-def test_long_texts_decode_and_count_exactly(spark, monkeypatch):
+def test_long_texts_decode_and_count_exactly(spark, unigram_folder):
     texts = ["word and other words. " * 60, "x" * 700, "a b \n\n c<|endoftext|>d " * 30, "", None, "漢字" * 300, "short"]
     docs = spark.createDataFrame([(k, x, "a") for k, x in enumerate(texts)], "doc_id LONG, text STRING, piece_ids STRING")
-    rows = pieces.encode_documents(docs, "piece_bpe_32k.model", chunk=64).collect()
-    assert len(rows) == len(texts) and all(r["decodes"] for r in rows)
+    for model, folder in (("piece_bpe_32k.model", None), ("unigram.model", unigram_folder)):
+        rows = pieces.encode_documents(docs, model, folder, chunk=64).collect()
+        assert len(rows) == len(texts) and all(r["decodes"] for r in rows)
     counter = token_counts.token_counter("byte_bpe_50k.json", None)
     want = {k: counter._encode([x or ""])[0] for k, x in enumerate(texts)}
     assert {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, "byte_bpe_50k.json").collect()} == want
