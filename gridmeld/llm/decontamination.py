@@ -2,12 +2,14 @@
 
 Words become a template: numbers, names and units turn into typed placeholders. Windows of template
 words are joined by hash. A match counts if the placeholders agree: where the benchmark repeats a
-value, the document must repeat its own, and where it changes, the document's must change.
+value, the document must repeat its own, and where it changes, the document's must change. Over all
+windows of a passage, each value of the benchmark must stand for one value of the document.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -86,6 +88,30 @@ def slot_pattern(value: np.ndarray, slot: np.ndarray) -> str:
     return ",".join(str(seen.setdefault(v, len(seen))) for v in value[slot].tolist())
 
 
+def matching_windows(hits: list) -> int:
+    """How many windows of an item a document holds with one mapping of the item's values to its own.
+
+    A hit has the window's place in the item (``at``) and in the text (``place``), and the values of
+    its placeholders in both. Hits equally far apart belong to one passage: if it gives a value two
+    meanings, it is a different text, and only its verbatim windows count. Passages add up as long
+    as they agree, the longest first.
+    """
+    verbatim, passages = set(), defaultdict(list)
+    for hit in hits:
+        if list(hit["item_values"]) == list(hit["values"]):
+            verbatim.add(hit["at"])
+        passages[hit["place"] - hit["at"]].append(hit)
+    meaning: dict[int, int] = {}
+    found = set()
+    for passage in sorted(passages.values(), key=len, reverse=True):
+        pairs = {x for hit in passage for x in zip(hit["item_values"], hit["values"])}
+        new = dict(pairs)
+        if len(new) == len(pairs) and all(meaning.get(x, y) == y for x, y in pairs):
+            meaning |= new
+            found.update(hit["at"] for hit in passage)
+    return max(len(verbatim), len(found))
+
+
 def _item_windows(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for item, text in zip(batch["item_id"], batch["text"]):
@@ -95,7 +121,10 @@ def _item_windows(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Da
                 continue
             hashes = window_hashes(code, size)
             patterns = [slot_pattern(value[k : k + size], slot[k : k + size]) for k in range(len(hashes))]
-            yield pd.DataFrame({"item_id": item, "size": size, "at": range(len(hashes)), "hash": hashes, "pattern": patterns})
+            values = [value[k : k + size][slot[k : k + size]] for k in range(len(hashes))]
+            yield pd.DataFrame(
+                {"item_id": item, "size": size, "at": range(len(hashes)), "hash": hashes, "pattern": patterns, "item_values": values}
+            )
 
 
 def item_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
@@ -104,7 +133,7 @@ def item_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     Items of fewer than three words, or of placeholders alone, say too little to be found.
     """
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInPandas(
-        lambda batches: _item_windows(batches, words), "item_id long, size int, at int, hash long, pattern string"
+        lambda batches: _item_windows(batches, words), "item_id long, size int, at int, hash long, pattern string, item_values array<long>"
     )
 
 
@@ -113,7 +142,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
 
     ``coverage`` is the share of the item's windows found in the document with consistent
     placeholders, at least ``min_coverage``. Null texts, null ids and empty tables match nothing;
-    repeated rows count once; other columns are ignored.
+    repeated rows count once, and of different texts with one id the best counts; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     items = staged(item_windows(benchmark.where("item_id is not null"), words).distinct(), "benchmark-windows")
@@ -134,25 +164,30 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 code, value, slot = template(text)
+                text_id = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
                 for size in sizes:
                     hashes = window_hashes(code, size)
                     at = hashes & ((1 << FILTER_BITS) - 1)
                     for k in np.flatnonzero(marked[at >> 5] >> (at & 31).astype(np.uint32) & 1).tolist():
-                        out.append((doc, size, int(hashes[k]), slot_pattern(value[k : k + size], slot[k : k + size])))
-            yield pd.DataFrame(out, columns=["doc_id", "size", "hash", "pattern"])
+                        values, slots = value[k : k + size], slot[k : k + size]
+                        out.append((doc, text_id, k, size, int(hashes[k]), slot_pattern(values, slots), values[slots]))
+            yield pd.DataFrame(out, columns=["doc_id", "text_id", "place", "size", "hash", "pattern", "values"])
 
     hits = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        candidates, "doc_id long, size int, hash long, pattern string"
+        candidates, "doc_id long, text_id long, place int, size int, hash long, pattern string, values array<long>"
     )
-    windows = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    windows = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
+    matching = F.pandas_udf(lambda hits: hits.map(matching_windows), "long")
     return (
-        hits.distinct()
-        .join(items, ["size", "hash", "pattern"])
-        .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("at").alias("found"))
+        hits.join(items, ["size", "hash", "pattern"])
+        .groupBy("doc_id", "text_id", "item_id")
+        .agg(F.count_distinct("at").alias("found"), F.collect_set(F.struct("at", "place", "item_values", "values")).alias("hits"))
         .join(windows, "item_id")
-        .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("coverage"))
-        .where(F.col("coverage") >= min_coverage)
+        .where(F.col("found") / F.col("windows") >= min_coverage)
+        .select("doc_id", "item_id", (matching("hits") / F.col("windows")).alias("coverage"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("coverage").alias("coverage"))
+        .where((F.col("coverage") >= min_coverage) & (F.col("coverage") > 0))
     )
 
 

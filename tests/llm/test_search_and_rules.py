@@ -17,6 +17,7 @@ def test_changed_numbers_and_names_are_found_only_if_consistent(spark):
     items = spark.createDataFrame([(9, item), (10, None), (11, "7 8 9")], "item_id LONG, text STRING")
     got = {(r["doc_id"], r["item_id"]): r["coverage"] for r in decontamination.leaked_items(docs, items, min_coverage=0.0).collect()}
     assert got[1, 9] == 1.0 and got.get((2, 9), 0) < 1.0 and {doc for doc, _ in got} <= {1, 2}
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, items).collect()] == [(1, 9)]
     assert decontamination.leaked_items(docs, items.limit(0)).count() == 0
 
 
