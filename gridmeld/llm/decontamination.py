@@ -24,6 +24,7 @@ from gridmeld.sources.tables import read_table
 
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5
+MIN_ORDINARY = 3  # words in a window whose sentence starts are read as names
 FILTER_BITS = 24
 WORDS_AT_ONCE = 1 << 18
 UNITS = frozenset(
@@ -59,17 +60,17 @@ class _Words(dict):
 _words = _Words()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's template codes, its values, and whether each word is a placeholder.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's template codes, its values, whether each word is a placeholder, and whether it may be one.
 
-    A capitalised word inside a sentence is a name; at its start it is an ordinary word.
+    A capitalised word inside a sentence is a name. At its start it may be a name or an ordinary word.
     """
     words = [_words[x] for x in (text or "").split()]
     code, value, kind, ends = np.array(words, np.int64).reshape(-1, 4).T
     inside = np.zeros(len(code), bool)
     inside[1:] = ends[:-1] == 0
     name = (kind == CAPITAL) & inside
-    return np.where(name, CAPITAL, code), value, name | (kind == NUMERIC) | (kind == UNIT)
+    return np.where(name, CAPITAL, code), value, name | (kind == NUMERIC) | (kind == UNIT), (kind == CAPITAL) & ~inside
 
 
 def window_hashes(code: np.ndarray, words: int) -> np.ndarray:
@@ -82,6 +83,21 @@ def window_hashes(code: np.ndarray, words: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def readings(code: np.ndarray, slot: np.ndarray, start: np.ndarray, size: int, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(window hashes, placeholders, windows to use) with sentence starts as ordinary words, then as names.
+
+    The second reading has only windows of full length with a sentence start and enough ordinary
+    words: others would match too many texts.
+    """
+    hashes = window_hashes(code, size)
+    yield hashes, slot, np.ones(len(hashes), bool)
+    if size == words and len(hashes) and start.any():
+        both = slot | start
+        starts, ordinary = (np.concatenate(([0], np.cumsum(x))) for x in (start, ~both))
+        use = (starts[size:] > starts[:-size]) & (ordinary[size:] - ordinary[:-size] >= min(MIN_ORDINARY, size))
+        yield window_hashes(np.where(start, CAPITAL, code), size), both, use
+
+
 def slot_pattern(value: np.ndarray, slot: np.ndarray) -> str:
     """For each placeholder of a window, which earlier one has the same value."""
     seen: dict[int, int] = {}
@@ -94,7 +110,8 @@ def matching_windows(hits: list) -> int:
     A hit has the window's place in the item (``at``) and in the text (``place``), and the values of
     its placeholders in both. Hits equally far apart belong to one passage: if it gives a value two
     meanings, it is a different text, and only its verbatim windows count. Passages add up as long
-    as they agree, the longest first.
+    as they agree, the longest first. A word at a sentence start may be no name, so where it
+    disagrees, only its window is left out.
     """
     verbatim, passages = set(), defaultdict(list)
     for hit in hits:
@@ -104,27 +121,34 @@ def matching_windows(hits: list) -> int:
     meaning: dict[int, int] = {}
     found = set()
     for passage in sorted(passages.values(), key=len, reverse=True):
-        pairs = {x for hit in passage for x in zip(hit["item_values"], hit["values"])}
+        pairs, maybe = set(), []
+        for hit in passage:
+            slots = list(zip(hit["item_values"], hit["values"], hit["starts"]))
+            pairs.update((x, y) for x, y, start in slots if not start)
+            maybe.append((hit["at"], [(x, y) for x, y, start in slots if start]))
         new = dict(pairs)
         if len(new) == len(pairs) and all(meaning.get(x, y) == y for x, y in pairs):
             meaning |= new
-            found.update(hit["at"] for hit in passage)
+            for at, starts in maybe:
+                if all(meaning.get(x, y) == y for x, y in starts):
+                    meaning |= dict(starts)
+                    found.add(at)
     return max(len(verbatim), len(found))
 
 
 def _item_windows(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for item, text in zip(batch["item_id"], batch["text"]):
-            code, value, slot = template(text)
+            code, value, slot, start = template(text)
             size = min(words, len(code))
             if size < 3 or slot.all():
                 continue
-            hashes = window_hashes(code, size)
-            patterns = [slot_pattern(value[k : k + size], slot[k : k + size]) for k in range(len(hashes))]
-            values = [value[k : k + size][slot[k : k + size]] for k in range(len(hashes))]
-            yield pd.DataFrame(
-                {"item_id": item, "size": size, "at": range(len(hashes)), "hash": hashes, "pattern": patterns, "item_values": values}
-            )
+            out = []
+            for hashes, slots, use in readings(code, slot, start, size, words):
+                for k in np.flatnonzero(use).tolist():
+                    values, chosen = value[k : k + size], slots[k : k + size]
+                    out.append((item, size, k, int(hashes[k]), slot_pattern(values, chosen), values[chosen], start[k : k + size][chosen]))
+            yield pd.DataFrame(out, columns=["item_id", "size", "at", "hash", "pattern", "item_values", "starts"])
 
 
 def item_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
@@ -133,7 +157,7 @@ def item_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     Items of fewer than three words, or of placeholders alone, say too little to be found.
     """
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInPandas(
-        lambda batches: _item_windows(batches, words), "item_id long, size int, at int, hash long, pattern string, item_values array<long>"
+        lambda batches: _item_windows(batches, words), "item_id long, size int, at int, hash long, pattern string, item_values array<long>, starts array<boolean>"
     )
 
 
@@ -163,14 +187,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
         for batch in batches:
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                code, value, slot = template(text)
+                code, value, slot, start = template(text)
                 text_id = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
                 for size in sizes:
-                    hashes = window_hashes(code, size)
-                    at = hashes & ((1 << FILTER_BITS) - 1)
-                    for k in np.flatnonzero(marked[at >> 5] >> (at & 31).astype(np.uint32) & 1).tolist():
-                        values, slots = value[k : k + size], slot[k : k + size]
-                        out.append((doc, text_id, k, size, int(hashes[k]), slot_pattern(values, slots), values[slots]))
+                    for hashes, slots, use in readings(code, slot, start, size, words):
+                        at = hashes & ((1 << FILTER_BITS) - 1)
+                        for k in np.flatnonzero((marked[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool) & use).tolist():
+                            values, chosen = value[k : k + size], slots[k : k + size]
+                            out.append((doc, text_id, k, size, int(hashes[k]), slot_pattern(values, chosen), values[chosen]))
             yield pd.DataFrame(out, columns=["doc_id", "text_id", "place", "size", "hash", "pattern", "values"])
 
     hits = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
@@ -181,7 +205,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     return (
         hits.join(items, ["size", "hash", "pattern"])
         .groupBy("doc_id", "text_id", "item_id")
-        .agg(F.count_distinct("at").alias("found"), F.collect_set(F.struct("at", "place", "item_values", "values")).alias("hits"))
+        .agg(F.count_distinct("at").alias("found"), F.collect_set(F.struct("at", "place", "item_values", "starts", "values")).alias("hits"))
         .join(windows, "item_id")
         .where(F.col("found") / F.col("windows") >= min_coverage)
         .select("doc_id", "item_id", (matching("hits") / F.col("windows")).alias("coverage"))

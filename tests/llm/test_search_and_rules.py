@@ -21,6 +21,17 @@ def test_changed_numbers_and_names_are_found_only_if_consistent(spark):
     assert decontamination.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_names_at_sentence_starts_may_change(spark):
+    item = "Tom has 5 apples. Anna has 3 apples. Tom gives Anna 2 apples. How many apples does Tom have?"
+    only_starts = "Ben owns 7 red boats. Ben sells 3 of the boats to a friend. How many are left?"
+    changed = item.replace("Tom", "Max").replace("Anna", "Eve")
+    texts = [changed, item, only_starts.replace("Ben", "Zoe"), changed.replace("Max gives Eve", "Eve gives Max"), item.lower().replace("tom", "Tom").replace("anna", "Anna")]
+    docs = spark.createDataFrame([(k, f"Some words before. {x} And after.") for k, x in enumerate(texts)], "doc_id LONG, text STRING")
+    items = spark.createDataFrame([(8, item), (9, only_starts)], "item_id LONG, text STRING")
+    got = {(r["doc_id"], r["item_id"]): r["coverage"] for r in decontamination.leaked_items(docs, items).collect()}
+    assert got == {(0, 8): 1.0, (1, 8): 1.0, (2, 9): 1.0, (4, 8): 1.0}
+
+
 def test_neighbours_of_odd_and_copied_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(k, rng.normal(size=8).astype("f4").tolist()) for k in range(600)]
