@@ -16,7 +16,7 @@ from gridmeld.session import scratch_path, staged
 from gridmeld.sources.tables import read_table
 
 MAX_EDITS = 2
-MIN_CHARS = 20  # shorter lines only match exactly: two edits would be more than a tenth of them
+MIN_CHARS = 20  # for all edits; each halving of the length allows one edit less
 SKETCH_LETTERS = "etaoinshrdlucmpwfgybvk"
 
 
@@ -133,12 +133,26 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     return pairs.where(F.exists(letters, lambda x: within_edits(x["a"], x["b"], edits))).select("a", "b")
 
 
+def linked_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(a, b) for all pairs of different lines as far apart as the shorter one's length allows.
+
+    That is ``edits`` from ``min_chars`` characters, one less from half of them, and so on: by
+    default two edits from 20 characters and one from 10. Shorter lines only match exactly.
+    """
+    pairs = similar_lines(lines, edits, min_chars)
+    for fewer in range(1, edits):
+        allowed, below = edits - fewer, min_chars >> (fewer - 1)
+        short = lines.where(F.col("size") < below + allowed)  # the longer line of a pair may reach past the limit
+        pairs = pairs.union(similar_lines(short, allowed, min_chars >> fewer))
+    return pairs.distinct()
+
+
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line of every document, with the class of equal and similar lines it is in.
 
     Columns: ``doc_id``, ``line_no`` (from 0), ``class_doc_id`` and ``class_line_no`` (the first line
     of the class by document id and line number), ``copies`` (equal lines, itself included),
-    ``n_links`` (different lines at most ``edits`` apart) and ``is_first``. White space around a line
+    ``n_links`` (different lines that ``linked_lines`` finds similar) and ``is_first``. White space around a line
     does not count. Blank lines are always first. Null texts have no lines; other columns are
     ignored. Lines are told apart by a 64-bit hash.
     """
@@ -154,7 +168,7 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
         .withColumn("size", F.char_length("line")),
         "line_id",
     )
-    links = staged(similar_lines(distinct.select("line_id", "line", "size"), edits, min_chars), "line-links")
+    links = staged(linked_lines(distinct.select("line_id", "line", "size"), edits, min_chars), "line-links")
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
     known = distinct.drop("line", "size")
     linked = connected_components(links).join(degree, F.col("node") == F.col("a")).join(known, F.col("node") == F.col("line_id"))

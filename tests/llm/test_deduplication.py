@@ -27,6 +27,16 @@ def test_similar_lines_equal_all_pairs_by_levenshtein(spark):
     assert got == want and got
 
 
+def test_short_lines_are_linked_by_fewer_edits(spark):
+    lines = ["All rights reserved", "All rights reserved.", "All rights reserved..", "With, to to.", "With to to.", "With to too", "Home page", "Home pages", "Home"]
+    lines += ["x" * 20 + "a", "x" * 19 + "bc", "Read more >", "Read  more >>"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id LONG, line STRING").withColumn("size", F.char_length("line"))
+    got = sorted(tuple(r) for r in line_dedup.linked_lines(df).collect())
+    assert got == [(0, 1), (1, 2), (3, 4), (4, 5), (9, 10)]
+    docs = spark.createDataFrame([(1, "All rights reserved"), (2, "All rights reserved.\nown")], "doc_id LONG, text STRING")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "All rights reserved", 2: "own"}
+
+
 def test_repeated_lines_go_and_the_rest_stays(spark):
     line = "A line of more than twenty characters."
     docs = spark.createDataFrame(
