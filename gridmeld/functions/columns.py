@@ -15,15 +15,20 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind (spaces, tabs, line ends, no-break spaces) around it."""
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r\xa0"))
+
+
 def parse_int_text(c: str | Column) -> Column:
     """Trimmed text as INT; NULL when blank, not a whole number, or out of range."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return F.when(t.rlike(_INT_TEXT), t.try_cast("int"))
 
 
 def parse_day(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text (trimmed) as a zone-free midnight TIMESTAMP_NTZ, NULL when invalid."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd")).cast("timestamp_ntz")
 
 
@@ -40,7 +45,7 @@ def parse_price_text(c: str | Column) -> Column:
 
     Blank, non-numeric or out-of-range text gives NULL.
     """
-    t = F.trim(F.regexp_replace(col(c), ",", ""))
+    t = trimmed(F.regexp_replace(col(c), ",", ""))
     return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("decimal(10,4)"))
 
 

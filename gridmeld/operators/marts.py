@@ -126,6 +126,12 @@ def with_calendar(mart: DataFrame) -> DataFrame:
     })
 
 
+def priced_hours(stored_generation: DataFrame, stored_price: DataFrame) -> DataFrame:
+    """Generation hours with their known prices as ``actual_price``, as the mart has them."""
+    prices = stg_price(stored_price).withColumnRenamed("hoep", "actual_price")
+    return stg_generation(stored_generation).join(prices, ["zone_id", "datetime"], "left")
+
+
 def generation_rows(
     stored_generation: DataFrame, stored_price: DataFrame | None = None, year_from: int = 2015, year_to: int = 2024
 ) -> DataFrame:
@@ -133,11 +139,10 @@ def generation_rows(
 
     For reports on output and prices alone: tables that they do not need are not read.
     """
-    hours = stg_generation(restrict_years(stored_generation, year_from, year_to))
-    if stored_price is not None:
-        prices = stg_price(restrict_years(stored_price, year_from, year_to))
-        hours = hours.join(prices.withColumnRenamed("hoep", "actual_price"), ["zone_id", "datetime"], "left")
-    return with_calendar(hours)
+    hours = restrict_years(stored_generation, year_from, year_to)
+    if stored_price is None:
+        return with_calendar(stg_generation(hours))
+    return with_calendar(priced_hours(hours, restrict_years(stored_price, year_from, year_to)))
 
 
 def analysis_rows(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text
+from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text, trimmed
 from gridmeld.params import FUEL_COLUMNS, FUELS
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
@@ -159,7 +159,8 @@ def _data_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     after that shuffle rather than in the scan's.
     """
     d = F.col("col_date")
-    skip = d.isNull() | (F.trim(d) == "") | d.startswith("\\") | (F.lower(F.trim(d)) == "date")
+    date = trimmed(d)
+    skip = d.isNull() | (date == "") | d.startswith("\\") | (F.lower(date) == "date")
     return lines.where(~skip).select(*_LINE, *columns).distinct()
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeld.operators import emissions, findings, fleet, marts, profiles, rollups, scenarios, staging
+from gridmeld.operators import (
+    costs, emissions, findings, fleet, marts, profiles, redispatch, rollups, scenarios, staging,
+)
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 from gridmeld.sources.tables import GridTables
 
@@ -22,6 +24,13 @@ def _output(spark: SparkSession, root: str) -> DataFrame:
     return marts.generation_rows(GridTables(spark, root).stored_generation)
 
 
+def _dispatch(spark: SparkSession, root: str, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Gas fill and nuclear output of the analysis years, for reports that need no demand or price."""
+    t = GridTables(spark, root)
+    hours = marts.restrict_years(t.stored_generation, params.year_from, params.year_to)
+    return marts.with_calendar(marts.co2_avoided_hourly(hours, t.hydro_caps, params))
+
+
 def _output_and_price(spark: SparkSession, root: str) -> DataFrame:
     t = GridTables(spark, root)
     return marts.generation_rows(t.stored_generation, t.stored_price)
@@ -109,11 +118,11 @@ def monthly_price_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def co2_sensitivity_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.co2_sensitivity_monthly(_analysis(spark, root))
+    return rollups.co2_sensitivity_monthly(_dispatch(spark, root))
 
 
 def co2_sensitivity_annual(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.co2_sensitivity_annual(_analysis(spark, root))
+    return rollups.co2_sensitivity_annual(_dispatch(spark, root))
 
 
 def co2_error_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +222,8 @@ def price_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
-    return findings.coverage_summary(fact_counterfactual(spark, root))
+    t = GridTables(spark, root)
+    return findings.coverage_summary(marts.priced_hours(t.stored_generation, t.stored_price))
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -253,13 +263,27 @@ def scenario_annual(
     return scenarios.scenario_annual(scenarios.scenario_rows(rows, reduction_pct, gas_cost, year_from, year_to))
 
 
+def _scenario_years(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
+    """Mart rows of all years that the scenarios cover."""
+    bounds = table.where("year_from <= year_to").agg({"year_from": "min", "year_to": "max"}).first()
+    return _analysis(spark, root) if bounds[0] is None else _analysis(spark, root, int(bounds[0]), int(bounds[1]))
+
+
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Every scenario of the scenarios table; the mart is read once over all their years."""
-    t = GridTables(spark, root)
-    sc = t.scenarios
-    bounds = sc.where("year_from <= year_to").agg({"year_from": "min", "year_to": "max"}).first()
-    if bounds is None or bounds[0] is None:
-        rows = _analysis(spark, root)
-    else:
-        rows = _analysis(spark, root, int(bounds[0]), int(bounds[1]))
-    return scenarios.scenario_sweep(rows, sc)
+    table = GridTables(spark, root).scenarios
+    return scenarios.scenario_sweep(_scenario_years(spark, root, table), table)
+
+
+def redispatch_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Every scenario with the merit order redone for its reduced nuclear fleet."""
+    table = GridTables(spark, root).scenarios
+    return redispatch.redispatch_scenarios(_scenario_years(spark, root, table), table)
+
+
+def calibrate_gas_cost(spark: SparkSession, root: str) -> DataFrame:
+    return costs.calibrate_gas_cost(_analysis(spark, root))
+
+
+def surplus_baseload(spark: SparkSession, root: str) -> DataFrame:
+    return costs.surplus_baseload(_analysis(spark, root))

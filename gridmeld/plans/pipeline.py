@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import in_years, ntz_literal, utc_now
-from gridmeld.operators import load, marts
+from gridmeld.operators import data_tests, load, marts
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, IngestParams, ModelParams
 from gridmeld.session import cut_lineage, scratch_path
 from gridmeld.sinks import parquet as sink
@@ -38,6 +38,8 @@ FEED_TABLES = {
     "price": ("price_report_lines", "stored_price"),
 }
 
+TESTED_TABLES = ("stored_generation", "stored_demand", "stored_price", "hydro_caps", "fuel_co2_factors")
+
 
 @dataclass(frozen=True)
 class Store:
@@ -60,6 +62,10 @@ class Store:
     def export(self) -> str:
         return f"{self.root.rstrip('/')}/export/fact_counterfactual"
 
+    @property
+    def data_tests(self) -> str:
+        return f"{self.root.rstrip('/')}/data_tests"
+
     @property
     def load_reports(self) -> str:
         return f"{self.root.rstrip('/')}/load_reports"
@@ -236,3 +242,19 @@ def refresh_mart_years(
     rebuilt = cut_lineage(mart)
     sink.overwrite_partitions(_year_partitioned(rebuilt), target)
     return rebuilt
+
+
+def run_data_tests(spark: SparkSession, root: str, mart_root: str | None = None, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Build both marts, test them and the tables they come from, then export the counterfactual mart.
+
+    The results are stored beside the marts before the export begins, so an export always has its
+    test report. Without ``mart_root`` all of it goes to a new folder under the shared checkpoint root.
+    """
+    t, store = GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
+    mart = rebuild_marts(spark, root, params, store.root)
+    fact = sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
+    tables = {name: getattr(t, name) for name in TESTED_TABLES}
+    results = data_tests.run_data_tests(tables | {"fact_grid_demand": fact, "fact_counterfactual": mart})
+    sink.publish_version(results, store.data_tests, ())
+    export_mart(spark, mart, store.export)
+    return sink.read_published(spark, store.data_tests)
