@@ -80,18 +80,14 @@ def report_tables(spark: SparkSession, reports_root: str) -> dict[str, DataFrame
     return {feed: read_table(spark, reports_root, report) for feed, (report, _) in FEED_TABLES.items()}
 
 
-def load_feed(
-    spark: SparkSession, feed: str, reports: DataFrame, store_root: str, params: IngestParams = DEFAULT_INGEST
+def prepare_load(
+    feed: str, reports: DataFrame, stored: DataFrame, params: IngestParams = DEFAULT_INGEST
 ) -> load.FeedLoad:
-    """Load one feed's reports into its stored table; the result's ``rows`` are the hours added.
+    """One feed's load against ``stored``, computed but not written; ``rows`` are the hours to add.
 
     Parsed rows and verdicts are checkpointed, so each report is parsed once; the new rows are
-    checkpointed too, which cuts their lineage to the stored table. Every file's verdict and counts
-    are added to the store's ``load_reports`` before the hours are appended: should the job die in
-    between, the rerun reports the file again, and a file's newest report is always right.
+    checkpointed too, which cuts their lineage to the stored table.
     """
-    table = FEED_TABLES[feed][1]
-    stored = read_table(spark, store_root, table)
     if feed == "generation":
         found = load.load_generation(reports, stored, params.min_rows, keep=cut_lineage)
     elif feed == "demand":
@@ -100,7 +96,20 @@ def load_feed(
         found = load.load_price(reports, stored, params, keep=cut_lineage)
     found = found.against(load.stored_in_range(stored, found.parsed))
     winners = cut_lineage(found.winners.withColumn("loaded_at", utc_now()))
-    found = replace(found, winners=winners, rows=winners.select(*load.KEY, *found.values, "source_year", "loaded_at"))
+    return replace(found, winners=winners, rows=winners.select(*load.KEY, *found.values, "source_year", "loaded_at"))
+
+
+def load_feed(
+    spark: SparkSession, feed: str, reports: DataFrame, store_root: str, params: IngestParams = DEFAULT_INGEST
+) -> load.FeedLoad:
+    """Load one feed's reports into its stored table; the result's ``rows`` are the hours added.
+
+    Every file's verdict and counts are added to the store's ``load_reports`` before the hours are
+    appended: should the job die in between, the rerun reports the file again, and a file's newest
+    report is always right.
+    """
+    table = FEED_TABLES[feed][1]
+    found = prepare_load(feed, reports, read_table(spark, store_root, table), params)
     report = load.file_report(found).withColumn("reported_at", utc_now())
     report.write.mode("append").parquet(Store(store_root).load_reports)
     sink.append_rows(found.rows, Store(store_root).table(table))
@@ -130,25 +139,28 @@ def load_report_files(
     return reduce(DataFrame.unionByName, [load.file_report(x) for x in loads])
 
 
-def build_fact_grid_demand(spark: SparkSession, root: str, mart_root: str | None = None) -> DataFrame:
-    """Publish a new version of the hourly fact table from the stored tables under ``root``.
+def build_fact_grid_demand(spark: SparkSession, root: str, mart_root: str | None = None, tables=None) -> DataFrame:
+    """Publish a new version of the hourly fact table from the stored tables under ``root``, or ``tables``.
 
     Readers take the newest version, which holds nothing of the table's earlier contents. Without
     ``mart_root`` it goes to a new folder under the shared checkpoint root.
     """
-    t, store = GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
+    t, store = tables or GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
     sink.publish_version(_year_partitioned(fact), store.fact_grid_demand, sink.MART_PARTITIONS)
     return sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
 
 
 def rebuild_marts(
-    spark: SparkSession, root: str, params: ModelParams = DEFAULT_MODEL, mart_root: str | None = None
+    spark: SparkSession, root: str, params: ModelParams = DEFAULT_MODEL, mart_root: str | None = None, tables=None
 ) -> DataFrame:
-    """Publish new versions of both fact tables (beside the stored tables, or under ``mart_root``)."""
-    store = Store(mart_root or root)
-    fact = build_fact_grid_demand(spark, root, store.root)
-    mart = marts.counterfactual_from_fact(fact, GridTables(spark, root).hydro_caps, params)
+    """Publish new versions of both fact tables (beside the stored tables, or under ``mart_root``).
+
+    ``tables`` has the stored tables and ``hydro_caps`` as attributes; by default they are read under ``root``.
+    """
+    store, t = Store(mart_root or root), tables or GridTables(spark, root)
+    fact = build_fact_grid_demand(spark, root, store.root, t)
+    mart = marts.counterfactual_from_fact(fact, t.hydro_caps, params)
     sink.publish_version(_year_partitioned(mart), store.fact_counterfactual, sink.MART_PARTITIONS)
     return sink.read_published(spark, store.fact_counterfactual).select(*marts.MART_COLUMNS)
 

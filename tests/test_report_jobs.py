@@ -15,6 +15,7 @@ from gridmeld.operators import fleet
 from gridmeld.params import IngestParams
 from gridmeld.plans import corrections, dashboard, marts, pipeline
 from gridmeld.schemas import TABLE_SCHEMAS
+from gridmeld.sinks.versions import VersionedStore
 from gridmeld.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -103,21 +104,26 @@ def test_the_latest_issue_replaces_stored_hours(spark):
     demand = [{"zone_id": 7, "datetime": h, "ontario_demand_mw": 100, "market_demand_mw": 100, "source_year": 2020,
                "loaded_at": THEN} for h in hours]
     price = [{"zone_id": 7, "datetime": h, "hoep": Decimal(15), "source_year": 2020, "loaded_at": THEN} for h in hours]
-    store = make_store(spark, gen, demand, price)
+    rows = {"stored_generation": gen, "stored_demand": demand, "stored_price": price}
+    stored = {name: spark.createDataFrame(x, TABLE_SCHEMAS[name]) for name, x in rows.items()}
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="gridmeld-versions-"))
+    store.publish(0, added=stored)
+    caps = spark.createDataFrame([], TABLE_SCHEMAS["hydro_caps"])
     lines = price_lines(
         spark,
         ("new", dt.datetime(2021, 3, 1), {1: "35", 2: None, 9: "1"}),  # no price for hour 2; hour 9 is not stored
         ("old", dt.datetime(2021, 2, 1), {1: "99", 2: "25"}),
         ("bad", dt.datetime(2021, 4, 1), {1: "70", "x": "70"}),  # rejected: one line has no hour
     )
-    first = corrections.apply_report_corrections(spark, {"price": lines}, store).collect()
+    first = corrections.apply_report_corrections(store, {"price": lines}, caps).collect()
     # Gas replaces 50 MW at 95 $/MWh: 3 x 50 x 80 before, 50 x (60 + 70 + 80) after.
     assert [(r["zone_id"], r["year"], r["hours_changed"]) for r in first] == [(7, 2020, 2)]
     assert (float(first[0]["cost_delta_before"]), float(first[0]["cost_delta_after"])) == (12000, 10500)
     assert first[0]["co2_tonnes_before"] == first[0]["co2_tonnes_after"]
-    stored = read_table(spark, store, "stored_price").orderBy("datetime").collect()
-    assert [float(r["hoep"]) for r in stored] == [35, 25, 15] and {r["loaded_at"] for r in stored} == {THEN}
-    second = corrections.apply_report_corrections(spark, {"price": lines}, store).first()
+    now = store.tables().stored_price.orderBy("datetime").collect()
+    assert [float(r["hoep"]) for r in now] == [35, 25, 15] and {r["loaded_at"] for r in now} == {THEN}
+    assert {float(r["hoep"]) for r in store.tables(0).stored_price.collect()} == {15}
+    second = corrections.apply_report_corrections(store, {"price": lines}, caps).first()
     assert second["hours_changed"] == 0 and second["cost_delta_before"] == second["cost_delta_after"]
 
 
