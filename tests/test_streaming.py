@@ -3,13 +3,15 @@ micro-batch boundaries, stops and restarts, or the order in which tables arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from gridmeld.operators import marts, rollups
+from gridmeld.params import IngestParams
 from gridmeld.plans import ingest
-from gridmeld.schemas import STORED_DEMAND, STORED_PRICE
+from gridmeld.schemas import DEMAND_REPORT_LINES, STORED_DEMAND, STORED_PRICE
 from gridmeld.sources.tables import read_table
 from gridmeld.streaming import loaders
 from gridmeld.streaming import marts as stream_marts
@@ -17,9 +19,16 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
-def _land_files_in_order(spark, df, folder, paths):
+def _land(spark, feed, df, announcements):
+    """Land rows in a new folder and announce their reports."""
+    folder = tempfile.mkdtemp(prefix="landing-") + "/rows"
+    df.write.parquet(folder)
+    loaders.announce_reports(spark, feed, [folder], announcements)
+
+
+def _land_files_in_order(spark, df, announcements, paths):
     for p in paths:
-        df.where(F.col("file_path") == p).coalesce(1).write.mode("append").parquet(folder)
+        _land(spark, "generation", df.where(F.col("file_path") == p).coalesce(1), announcements)
 
 
 def _copy(spark, df, folder, partition_by=("source_year",)):
@@ -30,7 +39,7 @@ def test_generation_stream_survives_restart(spark):
     root = data_dir("odd")
     days = read_table(spark, root, "gen_report_days")
     order = [r["file_path"] for r in days.groupBy("file_path").agg(F.min("landed_at").alias("t")).orderBy("t", "file_path").collect()]
-    landing = tempfile.mkdtemp(prefix="landing-")
+    landing = tempfile.mkdtemp(prefix="announced-")
     stored = tempfile.mkdtemp(prefix="stored-") + "/stored_generation"
     checkpoint = tempfile.mkdtemp(prefix="cp-")
     initial = read_table(spark, root, "stored_generation")
@@ -51,20 +60,33 @@ def test_generation_stream_survives_restart(spark):
     assert_same_rows(appended.select(*cols), [tuple(r) for r in batch.collect()])
 
 
-def test_a_report_landed_in_pieces_loads_whole(spark):
-    root = data_dir("sf0.01")
-    lines = read_table(spark, root, "demand_report_lines")
-    want = ingest.ingest_demand(spark, root).select("zone_id", "datetime", "ontario_demand_mw").collect()
-    assert want
-    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="cp-")
-    stored = tempfile.mkdtemp(prefix="stored-") + "/stored_demand"
-    initial = read_table(spark, root, "stored_demand")
-    _copy(spark, initial, stored)
-    for piece in ("line_no % 2 = 0", "line_no % 2 = 1"):
-        lines.where(piece).coalesce(1).write.mode("append").parquet(landing)
-        loaders.start_feed_stream(spark, "demand", landing, stored, checkpoint, max_files_per_trigger=1).awaitTermination()
-    appended = spark.read.parquet(stored).join(initial.select("zone_id", "datetime"), ["zone_id", "datetime"], "left_anti")
-    assert_same_rows(appended.select("zone_id", "datetime", "ontario_demand_mw"), [tuple(r) for r in want])
+def test_a_report_in_pieces_is_judged_whole_and_only_its_files_are_read(spark):
+    landing, announcements = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="announced-")
+    checkpoint, stored = tempfile.mkdtemp(prefix="cp-"), tempfile.mkdtemp(prefix="stored-") + "/stored_demand"
+    spark.createDataFrame([], STORED_DEMAND).write.parquet(stored)
+    two = IngestParams(min_rows=2, min_rows_2025=2)
+
+    def land(name, piece, *hours):  # made-up lines; an hour that isn't a number rejects the report
+        then = dt.datetime(2021, 1, 1)
+        rows = [(name, k, 7, 2020, then, "2020-03-01", h, "90", "80") for k, h in enumerate(hours, 10 * piece)]
+        spark.createDataFrame(rows, DEMAND_REPORT_LINES).coalesce(1).write.parquet(f"{landing}/{name}-{piece}")
+        return f"{landing}/{name}-{piece}"
+
+    def run():
+        loaders.start_feed_stream(spark, "demand", announcements, stored, checkpoint, two).awaitTermination()
+        return spark.read.parquet(stored).count()
+
+    pieces = [land("bad", 1, "1", "2")]
+    assert run() == 0  # enough rows, but not announced
+    pieces.append(land("bad", 2, "3", "x"))
+    loaders.announce_reports(spark, "demand", pieces, announcements)
+    assert run() == 0
+    good = [land("good", 1, "1"), land("good", 2, "2", "3")]
+    loaders.announce_reports(spark, "demand", good, announcements)
+    assert run() == 3 and run() == 3
+    batch = spark.read.schema(loaders.ANNOUNCEMENT).json(announcements).where("file_path = 'good'")
+    opened = loaders.announced_rows(spark, "demand", batch).inputFiles()
+    assert sum("good-" in x for x in opened) == 2 and not any("bad-" in x for x in opened)
 
 
 def test_demand_and_price_streams_match_batch_loads(spark):
@@ -74,12 +96,12 @@ def test_demand_and_price_streams_match_batch_loads(spark):
         ("price", "price_report_lines", "stored_price", ingest.ingest_price),
     ):
         lines = read_table(spark, root, report)
-        landing = tempfile.mkdtemp(prefix="landing-")
+        announcements = tempfile.mkdtemp(prefix="announced-")
         stored = tempfile.mkdtemp(prefix="stored-") + f"/{stored_name}"
         initial = read_table(spark, root, stored_name)
         _copy(spark, initial, stored)
-        lines.repartition(3, "file_path").write.mode("append").parquet(landing)
-        q = loaders.start_feed_stream(spark, feed, landing, stored, tempfile.mkdtemp(prefix="cp-"), max_files_per_trigger=1)
+        _land(spark, feed, lines.repartition(3), announcements)
+        q = loaders.start_feed_stream(spark, feed, announcements, stored, tempfile.mkdtemp(prefix="cp-"), max_files_per_trigger=1)
         q.awaitTermination()
         appended = spark.read.parquet(stored).join(initial.select("zone_id", "datetime"), ["zone_id", "datetime"], "left_anti")
         batch = batch_job(spark, root)
