@@ -3,7 +3,10 @@
 Words become a template: numbers, names and units turn into typed placeholders. Windows of template
 words are joined by hash. A match counts if the placeholders agree: where the benchmark repeats a
 value, the document must repeat its own, and where it changes, the document's must change. Over all
-windows of a passage, each value of the benchmark must stand for one value of the document.
+windows of a passage, each value of the benchmark must stand for one value of the document, and the
+other way round.
+
+Most words of most documents occur in no item, so only stretches of words that all do are looked at.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5
 MIN_ORDINARY = 3  # words in a window whose sentence starts are read as names
 FILTER_BITS = 24
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 15
+TEXT_START = "\n."  # ends a sentence, and no text has such a word
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h hr hours minutes seconds days weeks months years "
     "metres meters kilometres kilometers miles feet inches grams kilograms pounds litres liters "
@@ -51,7 +55,7 @@ class _Words(dict):
             kind = UNIT
         elif bare[:1].isupper():
             kind = CAPITAL
-        value = xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "replace")) >> 1
+        value = word_value(bare)
         code = value if kind in (PLAIN, CAPITAL) else kind
         self[word] = found = (code, value, kind, int(word.rstrip("\"')]»”’")[-1:] in {".", "!", "?", ":"}))
         return found
@@ -60,13 +64,58 @@ class _Words(dict):
 _words = _Words()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text's template codes, its values, whether each word is a placeholder, and whether it may be one.
+def word_value(bare: str) -> int:
+    return xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "replace")) >> 1
+
+
+class PossibleWords(dict):
+    """Whether a word may stand in a benchmark item: it marks a word there, or can be a placeholder."""
+
+    def __init__(self, marked: np.ndarray):
+        self.marked = marked
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) > 400_000:
+            self.clear()
+        bare = word if word.isalpha() else word.strip(EDGES)
+        if bare.isalpha() and bare.islower() and bare not in UNITS:
+            at = word_value(bare) & ((1 << FILTER_BITS) - 1)
+            found = bool(self.marked[at >> 5] >> (at & 31) & 1)
+        else:
+            found = True
+        self[word] = found
+        return found
+
+    def stretches(self, texts: pd.Series, least: int) -> Iterator[tuple[list[tuple[int, int, int]], list[str]]]:
+        """Stretches of at least ``least`` words that may stand in an item; windows lie in one of them.
+
+        They come together, in lists of bounded size: (text, place there, place in the list) of each,
+        and the words. Each begins with the word before it, which tells whether a sentence starts and
+        is in no item itself, or with ``TEXT_START``.
+        """
+        runs, said = [], []
+        for k, text in enumerate(texts):
+            words = text.split()
+            possible = np.zeros(len(words) + 2, np.int8)
+            possible[1:-1] = np.fromiter(map(self.__getitem__, words), np.int8, len(words))
+            turns = np.flatnonzero(np.diff(possible)).reshape(-1, 2)
+            for first, stop in turns[turns[:, 1] - turns[:, 0] >= least].tolist():
+                runs.append((k, first - 1, len(said)))
+                said.append(words[first - 1] if first else TEXT_START)
+                said += words[first:stop]
+            if len(said) >= WORDS_AT_ONCE:
+                yield runs, said
+                runs, said = [], []
+        if runs:
+            yield runs, said
+
+
+def template(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The template codes and values of words, whether each is a placeholder, and whether it may be one.
 
     A capitalised word inside a sentence is a name. At its start it may be a name or an ordinary word.
     """
-    words = [_words[x] for x in (text or "").split()]
-    code, value, kind, ends = np.array(words, np.int64).reshape(-1, 4).T
+    code, value, kind, ends = np.array([_words[x] for x in words], np.int64).reshape(-1, 4).T
     inside = np.zeros(len(code), bool)
     inside[1:] = ends[:-1] == 0
     name = (kind == CAPITAL) & inside
@@ -109,7 +158,7 @@ def matching_windows(hits: list) -> int:
 
     A hit has the window's place in the item (``at``) and in the text (``place``), and the values of
     its placeholders in both. Hits equally far apart belong to one passage: if it gives a value two
-    meanings, it is a different text, and only its verbatim windows count. Passages add up as long
+    meanings, or two values one, it is a different text, and only its verbatim windows count. Passages add up as long
     as they agree, the longest first. A word at a sentence start may be no name, so where it
     disagrees, only its window is left out.
     """
@@ -119,19 +168,27 @@ def matching_windows(hits: list) -> int:
             verbatim.add(hit["at"])
         passages[hit["place"] - hit["at"]].append(hit)
     meaning: dict[int, int] = {}
+    source: dict[int, int] = {}
+
+    def agree(pairs) -> bool:
+        return all(meaning.get(x, y) == y and source.get(y, x) == x for x, y in pairs)
+
+    def learn(pairs) -> None:
+        meaning.update(pairs)
+        source.update((y, x) for x, y in pairs)
+
     found = set()
     for passage in sorted(passages.values(), key=len, reverse=True):
         pairs, maybe = set(), []
         for hit in passage:
             slots = list(zip(hit["item_values"], hit["values"], hit["starts"]))
             pairs.update((x, y) for x, y, start in slots if not start)
-            maybe.append((hit["at"], [(x, y) for x, y, start in slots if start]))
-        new = dict(pairs)
-        if len(new) == len(pairs) and all(meaning.get(x, y) == y for x, y in pairs):
-            meaning |= new
+            maybe.append((hit["at"], {(x, y) for x, y, start in slots if start}))
+        if len(dict(pairs)) == len(pairs) == len({y for _, y in pairs}) and agree(pairs):
+            learn(pairs)
             for at, starts in maybe:
-                if all(meaning.get(x, y) == y for x, y in starts):
-                    meaning |= dict(starts)
+                if agree(starts):
+                    learn(starts)
                     found.add(at)
     return max(len(verbatim), len(found))
 
@@ -139,7 +196,7 @@ def matching_windows(hits: list) -> int:
 def _item_windows(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for item, text in zip(batch["item_id"], batch["text"]):
-            code, value, slot, start = template(text)
+            code, value, slot, start = template((text or "").split())
             size = min(words, len(code))
             if size < 3 or slot.all():
                 continue
@@ -151,6 +208,23 @@ def _item_windows(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Da
             yield pd.DataFrame(out, columns=["item_id", "size", "at", "hash", "pattern", "item_values", "starts"])
 
 
+def _item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        words = {word_value(x.strip(EDGES)) for text in batch["text"] for x in text.split()}
+        yield pd.DataFrame({"hash": np.array(sorted(words), np.int64)})
+
+
+def _marked(hashes: DataFrame) -> np.ndarray:
+    """A table of 2^``FILTER_BITS`` bits with those of ``hash`` set."""
+    place = F.pmod("hash", F.lit(1 << FILTER_BITS))
+    found = hashes.groupBy((place / 32).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")
+    ).toPandas()
+    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    table[found["word"].to_numpy(int)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    return table
+
+
 def item_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     """Template windows of every benchmark item; one shorter than a window is a window of its own.
 
@@ -171,31 +245,31 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     """
     spark = docs.sparkSession
     items = staged(item_windows(benchmark.where("item_id is not null"), words).distinct(), "benchmark-windows")
-    # A filter of fixed size (2 MB) in front of the join: most windows of most documents end here.
-    place = F.pmod("hash", F.lit(1 << FILTER_BITS))
-    marks = items.groupBy((place / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")
-    )
-    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    found = marks.toPandas()
-    table[found["word"].to_numpy(int)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    # Filters of fixed size (2 MB each) in front of the join: most words and windows end here.
+    said = benchmark.where("text is not null").select("text").mapInPandas(_item_words, "hash long")
     sizes = [r["size"] for r in items.select("size").distinct().collect()]
-    shared = spark.sparkContext.broadcast((table, sizes))
+    shared = spark.sparkContext.broadcast((_marked(items), _marked(said), sizes))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked, sizes = shared.value
+        marked, marked_words, sizes = shared.value
+        possible = PossibleWords(marked_words)
         for batch in batches:
             out = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                code, value, slot, start = template(text)
-                text_id = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+            for runs, said in possible.stretches(batch["text"], min(sizes, default=words)):
+                code, value, slot, start = template(said)
+                text, first, begin = np.array(runs).T
                 for size in sizes:
                     for hashes, slots, use in readings(code, slot, start, size, words):
                         at = hashes & ((1 << FILTER_BITS) - 1)
                         for k in np.flatnonzero((marked[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool) & use).tolist():
+                            run = int(np.searchsorted(begin, k, "right")) - 1
                             values, chosen = value[k : k + size], slots[k : k + size]
-                            out.append((doc, text_id, k, size, int(hashes[k]), slot_pattern(values, chosen), values[chosen]))
-            yield pd.DataFrame(out, columns=["doc_id", "text_id", "place", "size", "hash", "pattern", "values"])
+                            place = int(first[run] + k - begin[run])
+                            out.append((int(text[run]), place, size, int(hashes[k]), slot_pattern(values, chosen), values[chosen]))
+            found = pd.DataFrame(out, columns=["row", "place", "size", "hash", "pattern", "values"])
+            texts = {k: xxhash.xxh3_64_intdigest(batch["text"].iat[k].encode("utf-8", "replace")) >> 1 for k in set(found["row"])}
+            found["doc_id"], found["text_id"] = batch["doc_id"].to_numpy()[found["row"].to_numpy(int)], found["row"].map(texts)
+            yield found[["doc_id", "text_id", "place", "size", "hash", "pattern", "values"]]
 
     hits = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
         candidates, "doc_id long, text_id long, place int, size int, hash long, pattern string, values array<long>"

@@ -32,6 +32,17 @@ def test_names_at_sentence_starts_may_change(spark):
     assert got == {(0, 8): 1.0, (1, 8): 1.0, (2, 9): 1.0, (4, 8): 1.0}
 
 
+def test_two_people_of_an_item_stay_two_in_a_changed_copy(spark):
+    item = (
+        "In the morning our friend Tom carried all of the heavy wooden boxes up to the attic of the old house, and "
+        "later that day our neighbour Anna carried every one of them back down again."
+    )
+    changed = [("Max", "Eve"), ("Max", "Max"), ("Tom", "Anna"), ("Anna", "Tom")]
+    docs = spark.createDataFrame([(k, item.replace("Tom", "#").replace("Anna", b).replace("#", a)) for k, (a, b) in enumerate(changed)], "doc_id LONG, text STRING")
+    found = decontamination.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id LONG, text STRING"), min_coverage=0.8)
+    assert {r["doc_id"]: r["coverage"] for r in found.collect()} == {0: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_neighbours_of_odd_and_copied_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(k, rng.normal(size=8).astype("f4").tolist()) for k in range(600)]
