@@ -1,4 +1,9 @@
-"""Language identification: multinomial naive Bayes over hashed character n-grams."""
+"""Language identification: multinomial naive Bayes over hashed character n-grams.
+
+The model is a matrix of log-probabilities. With very many languages it is cut into blocks of
+languages, each small enough to broadcast: texts are scored against one block after another, keeping
+the likeliest language so far and the sum over all languages, which gives its probability.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmeld.llm.folds import in_fold
+from gridmeld.session import staged
 from gridmeld.sources.tables import read_table
 
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
 CHARS_AT_ONCE = 1 << 20
-MAX_LANGUAGES = 500  # bounds the broadcast matrix to 500 x 2^15 floats
+BLOCK_LANGUAGES = 250  # expected in a block: a matrix of 250 x 2^15 floats
 UNDETERMINED = "und"
 
 
@@ -48,22 +54,42 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 
 @dataclass
-class LanguageModel:
-    """Learned languages with their log prior and log-probability of every n-gram bucket."""
+class LanguageBlock:
+    """Some languages with their log prior and log-probability of every n-gram bucket."""
 
     languages: list[str]
     prior: np.ndarray
     by_bucket: np.ndarray  # buckets x languages
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ties go to the first by name."""
+    def judge(self, text: str | None) -> tuple[str | None, float, float]:
+        """The likeliest language (ties: the first by name), its log score, and the log of all scores' sum."""
         counts = ngram_counts(text)
         if counts is None or not self.languages:
-            return UNDETERMINED, 0.0
+            return None, -np.inf, -np.inf
         seen = np.flatnonzero(counts)
         logs = self.prior + counts[seen] @ self.by_bucket[seen]
         best = int(np.argmax(logs))
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+        return self.languages[best], float(logs[best]), float(logs[best] + np.log(np.exp(logs - logs[best]).sum()))
+
+
+@dataclass
+class LanguageModel:
+    """Counts of n-grams by language, and the number of blocks that the languages are dealt into."""
+
+    counts: DataFrame
+    blocks: int
+    documents: int
+    smoothing: float
+
+    def block(self, k: int) -> LanguageBlock:
+        """Collect one block of languages."""
+        found = self.counts.where(F.pmod(F.xxhash64("lang"), F.lit(self.blocks)) == k).toPandas()
+        names = sorted(found["lang"].unique())
+        table = np.zeros((len(names), (1 << BUCKET_BITS) + 1))
+        table[found["lang"].map({x: k for k, x in enumerate(names)}).to_numpy(int), found["bucket"].to_numpy(int)] = found["n"]
+        grams, docs = table[:, :-1] + self.smoothing, table[:, -1]
+        logs = np.log(grams / grams.sum(axis=1, keepdims=True))
+        return LanguageBlock(names, np.log(docs / max(self.documents, 1)), np.ascontiguousarray(logs.T))
 
 
 def _count_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,21 +109,33 @@ def _count_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from every row of ``labelled`` (text, lang); rows without language or letter are skipped."""
     labelled = labelled.select("text", F.col("lang").cast("string")).where("lang is not null and text is not null")
-    counts = (
+    counts = staged(
         labelled.mapInPandas(_count_by_language, "lang string, bucket int, n long")
         .groupBy("lang", "bucket")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "language-counts",
     )
-    names = sorted(r["lang"] for r in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages: the model would be too large to broadcast")
-    found = counts.toPandas()
-    table = np.zeros((len(names), (1 << BUCKET_BITS) + 1))
-    table[found["lang"].map({x: k for k, x in enumerate(names)}).to_numpy(int), found["bucket"].to_numpy(int)] = found["n"]
-    learned = table[:, -1] > 0
-    names, grams, docs = [x for x, ok in zip(names, learned) if ok], table[learned, :-1], table[learned, -1]
-    logs = np.log((grams + smoothing) / (grams + smoothing).sum(axis=1, keepdims=True))
-    return LanguageModel(names, np.log(docs / max(docs.sum(), 1)), np.ascontiguousarray(logs.T))
+    languages, documents = counts.where("bucket = -1").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return LanguageModel(counts, max(1, -(-languages // BLOCK_LANGUAGES)), documents, smoothing)
+
+
+def _judge(docs: DataFrame, block: LanguageBlock) -> DataFrame:
+    """``docs`` with the verdict ``said`` updated by one more block of languages."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def judge(texts: pd.Series, lang: pd.Series, best: pd.Series, total: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, *known in zip(texts, lang, best, total):
+            new = shared.value.judge(text)
+            if new[0] is None or known[0] is None:
+                out.append(known if new[0] is None else new)
+            else:
+                first = min(known, new, key=lambda x: (-x[1], x[0]))
+                out.append((first[0], first[1], float(np.logaddexp(known[2], new[2]))))
+        return pd.DataFrame(out, columns=["lang", "best", "total"])
+
+    said = F.pandas_udf(judge, "lang string, best double, total double")
+    return docs.withColumn("said", said("text", "said.lang", "said.best", "said.total"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
@@ -105,13 +143,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
 
     A null text, or one without a letter, is ``und`` with score 0. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(x) for x in texts], columns=["lang_pred", "score"])
-
-    said = F.pandas_udf(predict, "lang_pred string, score double")("text")
-    return docs.select(id_column, said.alias("said")).select(id_column, "said.lang_pred", "said.score")
+    least = F.lit(float("-inf"))
+    nothing = F.struct(F.lit(None).cast("string").alias("lang"), least.alias("best"), least.alias("total"))
+    judged = docs.select(F.col(id_column), F.col("text"), nothing.alias("said"))
+    for k in range(model.blocks):
+        judged = _judge(judged if k == 0 else staged(judged, "languages"), model.block(k))
+    score = F.when(F.col("said.lang").isNull(), 0.0).otherwise(F.exp(F.col("said.best") - F.col("said.total")))
+    return judged.select(id_column, F.coalesce("said.lang", F.lit(UNDETERMINED)).alias("lang_pred"), score.alias("score"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

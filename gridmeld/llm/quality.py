@@ -26,6 +26,7 @@ WORD_BUCKETS = 1 << 15
 DIMENSIONS = 32
 MAX_TRAINING_ROWS = 20_000
 TOKENS_AT_ONCE = 1 << 17
+PARTS_TO_DRIVER, PARTS_AT_ONCE = 8, 16
 WORD = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 
 
@@ -70,6 +71,29 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"sums": [total.astype("<f4").tobytes()]})
 
 
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(WORD_BUCKETS * DIMENSIONS)
+    for batch in batches:
+        for sums in batch["sums"]:
+            total += np.frombuffer(sums, "<f4")
+    yield pd.DataFrame({"sums": [total.astype("<f4").tobytes()]})
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """A vector of length one for every bucket of words, from the contexts in all ``texts``.
+
+    Every task adds up its own texts. The partial sums (4 MB each) are added in rounds, so the driver
+    gets a few of them at any number of tasks.
+    """
+    sums = staged(texts.select("text").mapInPandas(_contexts, "sums binary"), "word-contexts")
+    while (parts := sums.count()) > PARTS_TO_DRIVER:
+        sums = staged(sums.repartition(-(-parts // PARTS_AT_ONCE)).mapInPandas(_added, "sums binary"), "word-contexts")
+    words = np.zeros((WORD_BUCKETS, DIMENSIONS), np.float32)
+    for row in sums.toLocalIterator():
+        words += np.frombuffer(row["sums"], "<f4").reshape(words.shape)
+    return words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-9)
+
+
 @dataclass
 class QualityModel:
     words: np.ndarray
@@ -123,8 +147,8 @@ def _train(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 30, rat
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Learn ``quality`` (0 or 1) of ``labels`` from the texts of ``docs`` with the same ``doc_id``.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of the id; a fifth of them
-    only sets the temperature. Without any labelled text, every score is 0.5.
+    Word vectors come from all texts of ``docs``. The network is fitted on at most ``max_rows``
+    labelled documents, chosen by a hash of the id; a fifth of them only sets the temperature. Without any labelled text, every score is 0.5.
     """
     chosen = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -133,12 +157,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    sample = staged(docs.select("doc_id", "text").join(chosen, "doc_id"), "quality-sample")
-    sums = sample.select("text").coalesce(8).mapInPandas(_contexts, "sums binary")
-    words = np.zeros((WORD_BUCKETS, DIMENSIONS), np.float32)
-    for row in sums.toLocalIterator():
-        words += np.frombuffer(row["sums"], "<f4").reshape(words.shape)
-    words /= np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-9)
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality-sample")  # max_rows ids
+    words = word_vectors(docs)
     model = QualityModel(words, np.zeros(1), np.ones(1), [])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     describe = F.pandas_udf(lambda texts: pd.Series([shared.value.features(x) for x in texts]), "array<double>")

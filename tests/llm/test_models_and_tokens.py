@@ -28,6 +28,36 @@ def test_languages_of_held_out_documents(spark):
     assert {tuple(r) for r in language_id.identify_languages(odd, empty).collect()} == {(k, "und", 0.0) for k in (1, 2, 3)}
 
 
+def test_more_languages_than_a_block_holds(spark, monkeypatch):
+    def scores(size):
+        monkeypatch.setattr(language_id, "BLOCK_LANGUAGES", size)
+        model = language_id.fit_language_model(labelled)
+        found = language_id.identify_languages(docs, model).collect()
+        return model.blocks, {r["doc_id"]: (r["lang_pred"], r["score"]) for r in found}
+
+    rng = np.random.default_rng(3)
+    words = ["".join(chr(0x61 + c) for c in rng.integers(0, 26, 9)) for _ in range(600)]
+    labelled = spark.createDataFrame([(f"{x} " * 5, f"l{k:03}") for k, x in enumerate(words)] + [("tie " * 9, "a"), ("tie " * 9, "b")], "text STRING, lang STRING")
+    texts = [*words[::97], "tie " * 9, "", None, "long " * 300_000]
+    docs = spark.createDataFrame([(k, x, 1) for k, x in enumerate([*texts, texts[0]])], "doc_id LONG, text STRING, score INT")
+    blocks, many = scores(250)
+    one, plain = scores(10_000)
+    assert (blocks, one) == (3, 1) and many[0] == many[len(texts)]
+    assert [many[k][0] for k in range(len(texts) - 1)] == [*[f"l{k:03}" for k in range(0, 600, 97)], "a", "und", "und"]
+    assert {k: x for k, (x, _) in many.items()} == {k: x for k, (x, _) in plain.items()}
+    assert np.allclose([x for _, x in many.values()], [plain[k][1] for k in many])
+
+
+def test_words_outside_the_labelled_sample_have_vectors(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PARTS_TO_DRIVER", 1)
+    docs = spark.createDataFrame([(k, x) for k, x in enumerate(["some good text", "some bad text", "unlabelled zebra words", None, ""])], "doc_id LONG, text STRING")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id LONG, quality INT")
+    model = quality.fit_quality_model(docs.repartition(4), labels)
+    index, (left, zebra, right) = quality.index_vectors(), quality.word_buckets("unlabelled zebra words")
+    around = index[left] + index[right]
+    assert np.allclose(model.words[zebra], around / max(np.linalg.norm(around), 1e-9), atol=1e-6)
+
+
 def test_quality_of_held_out_documents(spark):
     root = data_dir("sf0.01")
     rows = quality.document_quality(spark, root).join(read_table(spark, root, "labels"), "doc_id").where("held_out").collect()
