@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import pair_count, pearson, ratio_pct
+from gridmeld.operators.measures import HOURS, OverHours
 from gridmeld.params import DEFAULT_MODEL, FUEL_COLUMNS, ModelParams
 
 KEYS = ("zone_id",)
@@ -25,12 +26,12 @@ PRICE_QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 QUANTILE_NAMES = ("p10", "p25", "p50", "p75", "p90")
 
 
-def month_hour_heatmap(rows: DataFrame, keys=KEYS) -> DataFrame:
+def month_hour_heatmap(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
     """Per month-of-year x hour-of-day cell: mean nuclear share, gas share and price."""
     return rows.groupBy(*keys, "month", "hour").agg(
-        F.avg(ratio_pct("nuclear_mw", "total_mw")).alias("nuclear_share_pct"),
-        F.avg(ratio_pct("gas_mw", "total_mw")).alias("gas_share_pct"),
-        F.avg("actual_price").cast("double").alias("avg_price"),
+        of.mean("nuclear_share_pct").alias("nuclear_share_pct"),
+        of.mean("gas_share_pct").alias("gas_share_pct"),
+        of.mean("actual_price").alias("avg_price"),
     )
 
 
@@ -77,20 +78,20 @@ def hourly_correlations(rows: DataFrame, keys=KEYS) -> DataFrame:
     return out.select(*keys, "pair", "n", "r", t.alias("t"))
 
 
-def _fuel_means() -> list[F.Column]:
-    return [F.avg(c).alias(f"avg_{c}") for c in FUEL_COLUMNS]
+def _fuel_means(of: OverHours) -> list[F.Column]:
+    return [of.mean(c).alias(f"avg_{c}") for c in FUEL_COLUMNS]
 
 
-def hourly_mix(rows: DataFrame, keys=KEYS) -> DataFrame:
-    return rows.groupBy(*keys, "hour").agg(*_fuel_means())
+def hourly_mix(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
+    return rows.groupBy(*keys, "hour").agg(*_fuel_means(of))
 
 
-def monthly_mix(rows: DataFrame, keys=KEYS) -> DataFrame:
-    return rows.groupBy(*keys, "month").agg(*_fuel_means())
+def monthly_mix(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
+    return rows.groupBy(*keys, "month").agg(*_fuel_means(of))
 
 
-def mix_timeline(rows: DataFrame, keys=KEYS) -> DataFrame:
-    timeline = rows.groupBy(*keys, "year", "month").agg(*_fuel_means())
+def mix_timeline(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
+    timeline = rows.groupBy(*keys, "year", "month").agg(*_fuel_means(of))
     period = F.col("year") + (F.col("month") - 1) / F.lit(12.0)
     return timeline.select(*keys, "year", "month", period.alias("period"), *[f"avg_{c}" for c in FUEL_COLUMNS])
 
@@ -139,10 +140,11 @@ def hourly_price_distribution_approx(rows: DataFrame, keys=KEYS) -> DataFrame:
     return ranked.select(*group, *QUANTILE_NAMES, (F.col("total") / F.col("n")).alias("mean"))
 
 
-def capacity_factor(rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS) -> DataFrame:
+def capacity_factor(
+    rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS, of: OverHours = HOURS
+) -> DataFrame:
     """Mean nuclear output per year as a share of fleet capacity, beside the benchmark."""
-    mean = F.avg("nuclear_mw")
-    annual = rows.groupBy(*keys, "year").agg(mean.alias("mean_nuclear"))
+    annual = rows.groupBy(*keys, "year").agg(of.mean("nuclear_mw").alias("mean_nuclear"))
     m = F.col("mean_nuclear")
     return annual.select(
         *keys, "year",

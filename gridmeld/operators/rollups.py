@@ -9,28 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmeld.functions.columns import ratio_pct
+from gridmeld.operators.measures import HOURS, OverHours
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 
 KEYS = ("zone_id",)
 
 
-def summary_measures() -> list[F.Column]:
+def summary_measures(of: OverHours = HOURS) -> list[F.Column]:
     """Means skip NULLs (NULL if none); CO2 and cost sums are 0 when every value is NULL."""
     return [
-        F.avg("actual_price").cast("double").alias("avg_actual_price"),
-        F.avg("gas_fill_mw").alias("avg_gas_fill_mw"),
-        F.avg("ontario_demand_mw").alias("avg_demand_mw"),
-        F.avg("nuclear_mw").alias("avg_nuclear_mw"),
-        F.coalesce(F.sum("co2_avoided_tonnes"), F.lit(0).cast("decimal(28,2)")).alias("co2_tonnes"),
-        F.coalesce(F.sum("cost_delta_dollars"), F.lit(0).cast("decimal(28,2)")).alias("cost_delta"),
+        of.mean("actual_price").alias("avg_actual_price"),
+        of.mean("gas_fill_mw").alias("avg_gas_fill_mw"),
+        of.mean("ontario_demand_mw").alias("avg_demand_mw"),
+        of.mean("nuclear_mw").alias("avg_nuclear_mw"),
+        *[
+            F.coalesce(of.total(c), F.lit(0)).cast("decimal(28,2)").alias(name)
+            for c, name in (("co2_avoided_tonnes", "co2_tonnes"), ("cost_delta_dollars", "cost_delta"))
+        ],
     ]
 
 
-def monthly_summary(rows: DataFrame, keys=KEYS) -> DataFrame:
+def monthly_summary(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
     return (
         rows.groupBy(*keys, "year", "month")
-        .agg(*summary_measures())
+        .agg(*summary_measures(of))
         .select(
             *keys, "year", "month",
             F.make_date("year", "month", F.lit(1)).alias("period"),
@@ -40,8 +42,8 @@ def monthly_summary(rows: DataFrame, keys=KEYS) -> DataFrame:
     )
 
 
-def annual_summary(rows: DataFrame, keys=KEYS) -> DataFrame:
-    return rows.groupBy(*keys, "year").agg(*summary_measures())
+def annual_summary(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
+    return rows.groupBy(*keys, "year").agg(*summary_measures(of))
 
 
 def monthly_price_band(monthly: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS) -> DataFrame:
@@ -60,16 +62,16 @@ def monthly_price_band(monthly: DataFrame, params: ModelParams = DEFAULT_MODEL,
     )
 
 
-def co2_range_measures(params: ModelParams = DEFAULT_MODEL) -> list[F.Column]:
+def co2_range_measures(params: ModelParams = DEFAULT_MODEL, of: OverHours = HOURS) -> list[F.Column]:
     """CO2 under the low and high gas emission factors.
 
     ``*_per_hour`` apply the factors to mean MW (tonnes per hour, the figure the model's range has
     always been quoted in); ``co2_low`` and ``co2_high`` apply them to summed MWh, the period
     totals, which the error bars and headline totals use.
     """
-    g_mean, n_mean = F.avg("gas_fill_mw"), F.avg("nuclear_mw")
-    g_sum = F.coalesce(F.sum("gas_fill_mw"), F.lit(0)).cast("double")
-    n_sum = F.coalesce(F.sum("nuclear_mw"), F.lit(0)).cast("double")
+    g_mean, n_mean = of.mean("gas_fill_mw"), of.mean("nuclear_mw")
+    g_sum = F.coalesce(of.total("gas_fill_mw"), F.lit(0)).cast("double")
+    n_sum = F.coalesce(of.total("nuclear_mw"), F.lit(0)).cast("double")
     nf = F.lit(params.nuclear_co2_t_per_mwh)
     lo, hi = F.lit(params.gas_co2_t_per_mwh_low), F.lit(params.gas_co2_t_per_mwh_high)
     return [
@@ -88,9 +90,11 @@ def co2_sensitivity_annual(rows: DataFrame, params: ModelParams = DEFAULT_MODEL,
     return rows.groupBy(*keys, "year").agg(*co2_range_measures(params))
 
 
-def annual_with_co2_range(rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS) -> DataFrame:
+def annual_with_co2_range(
+    rows: DataFrame, params: ModelParams = DEFAULT_MODEL, keys=KEYS, of: OverHours = HOURS
+) -> DataFrame:
     """One pass over the mart giving the annual summary and the annual CO2 range together."""
-    return rows.groupBy(*keys, "year").agg(*summary_measures(), *co2_range_measures(params))
+    return rows.groupBy(*keys, "year").agg(*summary_measures(of), *co2_range_measures(params, of))
 
 
 def co2_error_bars(annual_range: DataFrame, keys=KEYS) -> DataFrame:
@@ -146,8 +150,6 @@ def headline_totals(annual_range: DataFrame, deflators: DataFrame, keys=KEYS) ->
     )
 
 
-def nuclear_share(rows: DataFrame, keys=KEYS) -> DataFrame:
+def nuclear_share(rows: DataFrame, keys=KEYS, of: OverHours = HOURS) -> DataFrame:
     """Mean of hourly nuclear share of total generation, in percent (a mean of ratios)."""
-    return rows.groupBy(*keys).agg(
-        F.avg(ratio_pct("nuclear_mw", "total_mw")).alias("nuclear_share_pct")
-    )
+    return rows.groupBy(*keys).agg(of.mean("nuclear_share_pct").alias("nuclear_share_pct"))

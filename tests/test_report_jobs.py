@@ -154,3 +154,17 @@ def test_dashboard_figures_equal_the_reports(spark, published, name):
 @pytest.fixture(scope="module")
 def published(spark):
     return dashboard.publish_dashboard(spark, data_dir("sf0.1"))
+
+
+def test_a_refresh_sums_changed_years_alone(spark):
+    rows = marts.mart_analysis_rows(spark, data_dir("sf0.1"))
+    years = sorted(r[0] for r in rows.select("year").distinct().collect())
+    assert len(years) > 1
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="gridmeld-cells-"))
+    before = dashboard.refresh_cells(store, rows)
+    changed = rows.withColumn("nuclear_mw", F.col("nuclear_mw") + 1)
+    after = dashboard.refresh_cells(store, changed, (years[0],))
+    assert after.count() == before.count()
+    both = after.join(before.withColumnRenamed("nuclear_mw_sum", "old"), ["zone_id", "year", "month", "hour"])
+    differ = both.where(F.col("nuclear_mw_sum") != F.col("old")).select("year").distinct().collect()
+    assert [r[0] for r in differ] == [years[0]]
