@@ -9,8 +9,9 @@ the anti-join against stored keys shuffles on the same key, reusing that partiti
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import ntz_literal, utc_now
@@ -150,17 +151,59 @@ def load_price(
     return _feed_load("price", validate.report_files(lines), parsed, verdicts, stored, order, PRICE_VALUES, keep, rule)
 
 
-def load_report(load: FeedLoad) -> DataFrame:
-    """Per accepted file: rows offered, inserted as new hours, and skipped."""
-    inserted = load.winners.groupBy("file_path").agg(F.count(F.lit(1)).alias("inserted"))
-    files = load.verdicts.where(F.col("accepted")).select("file_path", "zone_id", "source_year", "offered")
-    out = files.join(inserted, "file_path", "left")
-    off = F.col("offered").cast("long")
-    ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("long")
-    return out.select(
-        F.lit(load.feed).alias("feed"), "file_path", "zone_id", "source_year",
-        off.alias("offered"), ins.alias("inserted"), (off - ins).alias("skipped"),
+def _counted(feed: str, candidates: DataFrame, stored: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Per file: rows offered, inserted as new hours, and skipped.
+
+    Candidates and stored keys meet in one aggregate, so the reports are parsed once. A key's list has
+    a file for every issue of that hour.
+    """
+    offers = candidates.select(*KEY, F.struct("file_path", "source_year").alias("file"), F.struct(*order).alias("place"))
+    per_key = offers.unionByName(stored.select(*KEY), allowMissingColumns=True).groupBy(*KEY).agg(
+        F.min_by("file", "place").alias("winner"), F.collect_list("file").alias("files"),
+        F.count_if(F.col("file").isNull()).alias("stored"),
+    )
+
+    def row(file: Column, offered: int, inserted: int) -> Column:
+        return F.struct(
+            file["file_path"].alias("file_path"), file["source_year"].alias("source_year"),
+            F.lit(offered).cast("long").alias("offered"), F.lit(inserted).cast("long").alias("inserted"),
+        )
+
+    new = (F.col("stored") == 0) & F.col("winner").isNotNull()
+    rows = F.concat(
+        F.transform("files", lambda x: row(x, 1, 0)), F.filter(F.array(row(F.col("winner"), 0, 1)), lambda _: new)
+    )
+    files = per_key.select("zone_id", F.inline(rows)).groupBy("file_path").agg(
+        F.min("zone_id").alias("zone_id"), F.min("source_year").alias("source_year"),
+        F.sum("offered").alias("offered"), F.sum("inserted").alias("inserted"),
+    )
+    skipped = (F.col("offered") - F.col("inserted")).alias("skipped")
+    return files.select(F.lit(feed).alias("feed"), "file_path", "zone_id", "source_year", "offered", "inserted", skipped)
+
+
+def load_report(
+    days: DataFrame, demand_lines: DataFrame, price_lines: DataFrame,
+    stored_generation: DataFrame, stored_demand: DataFrame, stored_price: DataFrame,
+    params: IngestParams = DEFAULT_INGEST,
+) -> DataFrame:
+    """Per accepted file of each feed: rows offered, inserted as new hours, and skipped.
+
+    The feeds' loads would insert exactly these. Only the hours of generation reports are read.
+    """
+    least = params.min_rows
+    hour, line = ("element_index", "hour_index"), ("line_no",)
+    feeds = (
+        ("generation", parse.generation_hour_times(days), stored_generation, hour,
+         validate.generation_rule_stats(), lambda c: validate.generation_accepted(c, least)),
+        ("demand", parse.demand_hours(demand_lines), stored_demand, line,
+         validate.demand_rule_stats(), lambda c: validate.demand_accepted(c, least)),
+        ("price", parse.price_hours(price_lines), stored_price, line,
+         validate.price_rule_stats(), lambda c: validate.price_accepted(c, params)),
     )
+    return reduce(DataFrame.unionByName, [
+        _counted(feed, validate.accepted_by_window(parsed, stats, rule), stored, ("source_year", "landed_at", "file_path", *place))
+        for feed, parsed, stored, place, stats, rule in feeds
+    ])
 
 
 def file_report(load: FeedLoad) -> DataFrame:

@@ -72,6 +72,18 @@ def generation_hours(days: DataFrame) -> DataFrame:
     return picked.select(*HOUR_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in FUEL_COLUMNS])
 
 
+def generation_hour_times(days: DataFrame) -> DataFrame:
+    """The rows of ``generation_hours`` without their fuels, which are not read at all."""
+    hours = _dated_days(days).select(
+        "file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start",
+        F.posexplode("hourly_data.hour").alias("hpos", "hour"),
+    ).where(F.col("hour").isNotNull())
+    times = hours.withColumns({
+        "hour_index": F.col("hpos") + 1, "datetime": hour_ending(F.col("day_start"), F.col("hour")),
+    })
+    return times.select(*HOUR_COLUMNS).distinct()
+
+
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
     hours = (

@@ -84,14 +84,11 @@ def ingest_price(spark: SparkSession, root: str, params: IngestParams = DEFAULT_
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per accepted file of each feed: rows offered, inserted and skipped.
-
-    Lazy: the verdict table and the winners each parse the reports. A caller that runs it often
-    over large inputs can pass loads built with ``keep=session.cut_lineage`` to
-    ``operators.load.load_report`` to parse once.
-    """
-    reports = [load.load_report(f(spark, root)) for f in (generation_load, demand_load, price_load)]
-    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+    """Per accepted file of each feed: rows offered, inserted and skipped. Each report is parsed once."""
+    t = GridTables(spark, root)
+    return load.load_report(
+        t.gen_report_days, t.demand_report_lines, t.price_report_lines, t.stored_generation, t.stored_demand, t.stored_price
+    )
 
 
 def ingest_summary(spark: SparkSession, root: str, params: IngestParams = DEFAULT_INGEST) -> DataFrame:
@@ -114,7 +111,7 @@ def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
 def _feed_rows(spark: SparkSession, root: str) -> DataFrame:
     t = GridTables(spark, root)
     return audits.feed_rows(
-        parse.generation_hours(t.gen_report_days),
+        parse.generation_hour_times(t.gen_report_days),
         parse.demand_hours(t.demand_report_lines),
         parse.price_hours(t.price_report_lines),
     )

@@ -9,7 +9,7 @@ from gridmeld.operators import load, parse, validate
 from gridmeld.params import IngestParams
 from gridmeld.schemas import (
     DEMAND_REPORT_LINES, GEN_REPORT_DAYS, PRICE_REPORT_LINES, STORED_DEMAND, STORED_GENERATION,
-    STORED_PRICE,
+    STORED_PRICE, TABLE_SCHEMAS,
 )
 
 LANDED = dt.datetime(2016, 1, 5, 12, tzinfo=dt.timezone.utc)
@@ -167,7 +167,9 @@ def test_first_write_wins_and_stored_rows_stay(spark):
     fl = load.load_generation(days, stored, min_rows=1)
     got = {r["datetime"].hour: (r["nuclear_mw"], r["file_path"]) for r in fl.winners.collect()}
     assert got == {0: (5, "rev1"), 1: (6, "rev1")}
-    report = {r["file_path"]: (r["offered"], r["inserted"], r["skipped"]) for r in load.load_report(fl).collect()}
+    none = [spark.createDataFrame([], TABLE_SCHEMAS[x]) for x in ("demand_report_lines", "price_report_lines", "stored_demand", "stored_price")]
+    counted = load.load_report(days, *none[:2], stored, *none[2:], IngestParams(min_rows=1))
+    report = {r["file_path"]: (r["offered"], r["inserted"], r["skipped"]) for r in counted.collect()}
     assert report == {"rev1": (3, 2, 1), "rev2": (2, 0, 2)}
     rerun_stored = stored.unionByName(fl.rows.select(*STORED_GENERATION.names))
     assert load.load_generation(days, rerun_stored, min_rows=1).rows.count() == 0
