@@ -3,12 +3,12 @@ changed zone-years.
 
 A store is a folder holding the stored tables (``stored_generation.parquet`` and so on, each
 a Parquet folder partitioned by ``source_year``), the hydro caps and the marts
-(``fact_grid_demand`` and ``fact_counterfactual``, partitioned by year and zone). Reports are
-read from their own folder.
+(``fact_grid_demand`` and ``fact_counterfactual``, kept in whole versions and divided by year and
+buckets of zones). Reports are read from their own folder.
 
 Every step is safe to rerun after a failure: loads insert only keys not yet stored, so a
-repeated or half-finished append is completed without duplicates, and marts are rebuilt by
-partition overwrite. Counts are taken from checkpointed rows before the append, so they never
+repeated or half-finished append is completed without duplicates, and marts change by publishing
+a next version. Counts are taken from checkpointed rows before the append, so they never
 re-read the table they describe.
 """
 
@@ -26,6 +26,7 @@ from gridmeld.operators import data_tests, load, marts
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, IngestParams, ModelParams
 from gridmeld.session import cut_lineage, scratch_path
 from gridmeld.sinks import parquet as sink
+from gridmeld.sinks.versions import VersionedStore
 from gridmeld.sources import landed
 from gridmeld.sources.tables import GridTables, read_table, table_path
 
@@ -38,6 +39,8 @@ FEED_TABLES = {
     "price": ("price_report_lines", "stored_price"),
 }
 
+MART = "mart"  # name of the one table in each mart's versions
+
 TESTED_TABLES = ("stored_generation", "stored_demand", "stored_price", "hydro_caps", "fuel_co2_factors")
 
 
@@ -139,6 +142,11 @@ def load_report_files(
     return reduce(DataFrame.unionByName, [load.file_report(x) for x in loads])
 
 
+def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The newest version of a stored mart (``Store.fact_grid_demand`` or ``Store.fact_counterfactual``)."""
+    return getattr(VersionedStore(spark, mart_root).tables(), MART)
+
+
 def build_fact_grid_demand(spark: SparkSession, root: str, mart_root: str | None = None, tables=None) -> DataFrame:
     """Publish a new version of the hourly fact table from the stored tables under ``root``, or ``tables``.
 
@@ -147,8 +155,7 @@ def build_fact_grid_demand(spark: SparkSession, root: str, mart_root: str | None
     """
     t, store = tables or GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
     fact = marts.fact_grid_demand(t.stored_generation, t.stored_demand, t.stored_price)
-    sink.publish_version(_year_partitioned(fact), store.fact_grid_demand, sink.MART_PARTITIONS)
-    return sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
+    return VersionedStore(spark, store.fact_grid_demand).rebuild(MART, fact)
 
 
 def rebuild_marts(
@@ -161,8 +168,7 @@ def rebuild_marts(
     store, t = Store(mart_root or root), tables or GridTables(spark, root)
     fact = build_fact_grid_demand(spark, root, store.root, t)
     mart = marts.counterfactual_from_fact(fact, t.hydro_caps, params)
-    sink.publish_version(_year_partitioned(mart), store.fact_counterfactual, sink.MART_PARTITIONS)
-    return sink.read_published(spark, store.fact_counterfactual).select(*marts.MART_COLUMNS)
+    return VersionedStore(spark, store.fact_counterfactual).rebuild(MART, mart)
 
 
 def build_fact_counterfactual(
@@ -226,33 +232,37 @@ def touched_zone_years(tables: GridTables, since) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
 
+def rebuild_zone_years(tables, zone_years: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Counterfactual rows of the given (zone_id, year) pairs, from the stored tables as they now are.
+
+    ``tables`` has the stored tables and ``hydro_caps`` as attributes. The pairs should be checkpointed:
+    their range of years prunes the scans, then each table is semi-joined to them.
+    """
+    first, last = zone_years.agg(F.min("year"), F.max("year")).first()
+
+    def restrict(df: DataFrame) -> DataFrame:
+        ranged = df.where(F.lit(False) if first is None else in_years("datetime", first, last))
+        same = (ranged["zone_id"] == zone_years["zone_id"]) & (F.year(ranged["datetime"]) == zone_years["year"])
+        return ranged.join(zone_years, same, "left_semi")
+
+    stored = (tables.stored_generation, tables.stored_demand, tables.stored_price)
+    return marts.fact_counterfactual(*map(restrict, stored), tables.hydro_caps, params)
+
+
 def refresh_mart_years(
-    spark: SparkSession, store_root: str, since, mart_path: str | None = None,
-    params: ModelParams = DEFAULT_MODEL,
+    spark: SparkSession, store_root: str, since, mart_root: str | None = None, params: ModelParams = DEFAULT_MODEL
 ) -> DataFrame:
-    """Rebuild only the touched zone-years of the mart and overwrite just those partitions.
+    """Rebuild the zone-years whose inputs loaded after ``since``; returns their rows.
 
-    Returns the rebuilt rows. The touched set is small (zone-years), so restricting the stored
-    tables to it is a semi-join against a checkpointed lookup.
+    They are published as the mart's next version, which takes over the files of all parts (a year and
+    a bucket of zones) without such a zone-year.
     """
     t = GridTables(spark, store_root)
-    target = mart_path or sink.latest_version(spark, Store(store_root).fact_counterfactual)
     touched = cut_lineage(touched_zone_years(t, since))
-    years = touched.agg(F.min("year"), F.max("year")).first()
-    if years[0] is None:
-        nothing = [df.where(F.lit(False)) for df in (t.stored_generation, t.stored_demand, t.stored_price)]
-        return marts.fact_counterfactual(*nothing, t.hydro_caps, params)
-    keys = touched
-
-    def restrict(df: DataFrame) -> DataFrame:
-        ranged = df.where(in_years("datetime", years[0], years[1]))
-        return ranged.join(keys, (ranged.zone_id == keys.zone_id) & (F.year(ranged.datetime) == keys.year), "left_semi")
-
-    mart = marts.fact_counterfactual(
-        restrict(t.stored_generation), restrict(t.stored_demand), restrict(t.stored_price), t.hydro_caps, params
-    )
-    rebuilt = cut_lineage(mart)
-    sink.overwrite_partitions(_year_partitioned(rebuilt), target)
+    rebuilt = cut_lineage(rebuild_zone_years(t, touched, params))
+    if not touched.isEmpty():
+        mart = VersionedStore(spark, mart_root or Store(store_root).fact_counterfactual)
+        mart.replace_zone_years(MART, rebuilt, touched)
     return rebuilt
 
 
@@ -264,7 +274,7 @@ def run_data_tests(spark: SparkSession, root: str, mart_root: str | None = None,
     """
     t, store = GridTables(spark, root), Store(mart_root or scratch_path(spark, "marts"))
     mart = rebuild_marts(spark, root, params, store.root)
-    fact = sink.read_published(spark, store.fact_grid_demand).select(*marts.FACT_COLUMNS)
+    fact = read_mart(spark, store.fact_grid_demand)
     tables = {name: getattr(t, name) for name in TESTED_TABLES}
     results = data_tests.run_data_tests(tables | {"fact_grid_demand": fact, "fact_counterfactual": mart})
     sink.publish_version(results, store.data_tests, ())

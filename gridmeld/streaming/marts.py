@@ -2,24 +2,25 @@
 
 The three stored tables are read as file streams. A micro-batch only names what changed: the
 (zone, year) pairs of its rows. Those zone-years are rebuilt from the stored tables as they now
-are and written over their partitions, so a price or demand row arriving after its hour's
+are and published as the result's next version, so a price or demand row arriving after its hour's
 generation updates that hour, and the result after all input is the full batch build whatever
-the arrival order or micro-batch boundaries. Replaying a micro-batch rebuilds the same
-partitions with the same rows.
+the arrival order or micro-batch boundaries. Replaying a micro-batch rebuilds the same rows.
 """
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmeld.functions.columns import in_years
 from gridmeld.operators import marts, rollups
 from gridmeld.params import DEFAULT_MODEL, ModelParams
+from gridmeld.plans import pipeline
 from gridmeld.schemas import TABLE_SCHEMAS
 from gridmeld.session import cut_lineage
-from gridmeld.sinks import parquet as sink
+from gridmeld.sinks.versions import VersionedStore
 
 STORED = ("stored_generation", "stored_demand", "stored_price")
 
@@ -36,26 +37,12 @@ def _touched_stream(spark: SparkSession, stored_paths: dict[str, str], max_files
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _restricted(spark: SparkSession, stored_paths: dict[str, str], touched: DataFrame) -> list[DataFrame]:
-    """The stored tables cut to the touched zone-years: a datetime range the scans can prune
-    with, then a semi-join on the (checkpointed) zone-year list."""
-    years = touched.agg(F.min("year"), F.max("year")).first()
-    y0, y1 = (years[0], years[1]) if years[0] is not None else (0, -1)
-    keys = touched
-    out = []
-    for name in STORED:
-        df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored_paths[name]).where(in_years("datetime", y0, y1))
-        out.append(df.join(keys, (df.zone_id == keys.zone_id) & (F.year(df.datetime) == keys.year), "left_semi"))
-    return out
-
-
-def rebuild_zone_years(
-    spark: SparkSession, stored_paths: dict[str, str], caps: DataFrame, touched: DataFrame,
-    params: ModelParams = DEFAULT_MODEL,
+def _rebuilt(
+    spark: SparkSession, stored_paths: dict[str, str], caps: DataFrame, touched: DataFrame, params: ModelParams
 ) -> DataFrame:
     """Counterfactual rows of the given zone-years, from the stored tables as they are now."""
-    gen, demand, price = _restricted(spark, stored_paths, touched)
-    return marts.fact_counterfactual(gen, demand, price, caps, params)
+    stored = {name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored_paths[name]) for name in STORED}
+    return pipeline.rebuild_zone_years(SimpleNamespace(**stored, hydro_caps=caps), touched, params)
 
 
 def start_counterfactual_stream(
@@ -68,13 +55,13 @@ def start_counterfactual_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the mart at ``mart_path`` (partitioned by year and zone) from stored-table streams."""
+    """Maintain the mart at ``mart_path`` from stored-table streams; ``pipeline.read_mart`` reads it."""
     touched = _touched_stream(spark, stored_paths, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         keys = cut_lineage(batch.distinct())
-        rows = rebuild_zone_years(spark, stored_paths, caps, keys, params)
-        sink.overwrite_partitions(rows.withColumn("year", F.year("datetime")), mart_path)
+        rows = _rebuilt(spark, stored_paths, caps, keys, params)
+        VersionedStore(spark, mart_path).replace_zone_years(pipeline.MART, rows, keys)
 
     return _start(touched, each_batch, checkpoint_path, available_now, "counterfactual")
 
@@ -89,16 +76,15 @@ def start_monthly_summary_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the monthly summary at ``summary_path`` for the analysis years."""
+    """Maintain the monthly summary at ``summary_path`` for the analysis years; ``pipeline.read_mart`` reads it."""
     touched = _touched_stream(spark, stored_paths, max_files_per_trigger).where(
         F.col("year").between(params.year_from, params.year_to)
     )
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         keys = cut_lineage(batch.distinct())
-        rows = marts.with_calendar(rebuild_zone_years(spark, stored_paths, caps, keys, params))
-        summary = rollups.monthly_summary(rows)
-        sink.overwrite_partitions(summary, summary_path)
+        rows = marts.with_calendar(_rebuilt(spark, stored_paths, caps, keys, params))
+        VersionedStore(spark, summary_path).replace_zone_years(pipeline.MART, rollups.monthly_summary(rows), keys)
 
     return _start(touched, each_batch, checkpoint_path, available_now, "monthly_summary")
 

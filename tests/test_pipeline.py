@@ -68,19 +68,19 @@ def test_second_run_inserts_nothing_and_changes_nothing(spark, ingested):
     source, store, _ = ingested
     t = GridTables(spark, store)
     snapshot = {n: _rows(getattr(t, n).drop("loaded_at")) for n in ("stored_generation", "stored_demand", "stored_price")}
-    mart_before = _rows(sink.read_published(spark, pipeline.Store(store).fact_counterfactual))
+    mart_before = _rows(pipeline.read_mart(spark, pipeline.Store(store).fact_counterfactual))
     second = pipeline.ingest_all_feeds_into(spark, source, store, PARAMS).collect()
     assert all(r["rows_inserted"] == 0 for r in second)
     for n, rows in snapshot.items():
         assert _rows(getattr(t, n).drop("loaded_at")) == rows
-    assert _rows(sink.read_published(spark, pipeline.Store(store).fact_counterfactual)) == mart_before
+    assert _rows(pipeline.read_mart(spark, pipeline.Store(store).fact_counterfactual)) == mart_before
 
 
 def test_stored_mart_and_export_equal_the_lazy_mart(spark, ingested):
     _, store, _ = ingested
     t = GridTables(spark, store)
     lazy = marts.fact_counterfactual(t.stored_generation, t.stored_demand, t.stored_price, t.hydro_caps)
-    stored = sink.read_published(spark, pipeline.Store(store).fact_counterfactual).select(*marts.MART_COLUMNS)
+    stored = pipeline.read_mart(spark, pipeline.Store(store).fact_counterfactual).select(*marts.MART_COLUMNS)
     assert_same_rows(stored, [tuple(r) for r in lazy.collect()])
     exported = sink.read_published(spark, pipeline.Store(store).export).select(*marts.MART_COLUMNS)
     assert_same_rows(exported, [tuple(r) for r in lazy.collect()])
@@ -113,7 +113,7 @@ def test_refresh_matches_full_rebuild(spark):
     keys = {(r["zone_id"], r["year"]) for r in touched}
     want = [tuple(r) for r in full.collect() if (r["zone_id"], r["datetime"].year) in keys]
     assert_same_rows(rebuilt, want)
-    stored = sink.read_published(spark, pipeline.Store(store).fact_counterfactual).select(*marts.MART_COLUMNS)
+    stored = pipeline.read_mart(spark, pipeline.Store(store).fact_counterfactual).select(*marts.MART_COLUMNS)
     assert_same_rows(stored, [tuple(r) for r in full.collect()])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmeld.operators import marts, rollups
 from gridmeld.params import IngestParams
-from gridmeld.plans import ingest
+from gridmeld.plans import ingest, pipeline
 from gridmeld.schemas import DEMAND_REPORT_LINES, STORED_DEMAND, STORED_PRICE
 from gridmeld.sources.tables import read_table
 from gridmeld.streaming import loaders
@@ -127,7 +127,7 @@ def test_mart_stream_updates_hours_whose_price_and_demand_arrive_late(spark):
     _copy(spark, spark.createDataFrame([], STORED_DEMAND), folders["stored_demand"])
     _copy(spark, spark.createDataFrame([], STORED_PRICE), folders["stored_price"])
     run()
-    early = spark.read.parquet(mart_path)
+    early = pipeline.read_mart(spark, mart_path)
     assert early.where(F.col("ontario_demand_mw").isNotNull()).count() == 0
 
     _copy(spark, read_table(spark, root, "stored_demand"), folders["stored_demand"])
@@ -136,9 +136,9 @@ def test_mart_stream_updates_hours_whose_price_and_demand_arrive_late(spark):
 
     t = {n: read_table(spark, root, n) for n in stream_marts.STORED}
     full = marts.fact_counterfactual(t["stored_generation"], t["stored_demand"], t["stored_price"], caps)
-    got = spark.read.parquet(mart_path).select(*marts.MART_COLUMNS)
+    got = pipeline.read_mart(spark, mart_path).select(*marts.MART_COLUMNS)
     assert_same_rows(got, [tuple(r) for r in full.collect()])
 
     monthly = rollups.monthly_summary(marts.with_calendar(marts.restrict_years(full, 2015, 2024)))
     cols = monthly.columns
-    assert_same_rows(spark.read.parquet(summary_path).select(*cols), [tuple(r) for r in monthly.collect()])
+    assert_same_rows(pipeline.read_mart(spark, summary_path).select(*cols), [tuple(r) for r in monthly.collect()])
