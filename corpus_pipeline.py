@@ -32,15 +32,28 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    others = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates.
+
+    Rows with the same id and text are one document, of which one row stays; different texts with one
+    id are judged apart. A document without an id stays only where its group has none with an id.
+    """
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash_groups(docs.select(document.alias("doc_id"), "text"))
+    found = groups.groupBy(F.col("doc_id").alias("document")).agg(
+        (F.count("*") > 1).alias("repeated"), F.max(F.col("doc_id") != F.col("component_id")).alias("goes")
+    )
+    marked = staged(found.where("goes or repeated"), "copies")
+    is_marked = document == marked["document"]
+    repeated = docs.join(marked.where("not goes"), is_marked, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, is_marked, "left_anti").union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    leaks = leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no item of the ``benchmark`` table; different texts with one id are judged apart."""
+    document = F.xxhash64("doc_id", "text")
+    leaks = leaked_items(docs.select(document.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = staged(leaks.select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, document == leaks["leak"], "left_anti")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
