@@ -54,3 +54,17 @@ def test_no_document_with_a_benchmark_item_is_left(spark):
     docs = spark.createDataFrame([(1, f"Before it. {item} After it."), (2, "Nothing of the kind is in here.")], "doc_id LONG, text STRING")
     assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, root).collect()] == [2]
     assert decontamination.leaked_items(docs, items).where("doc_id = 2").count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    root = data_dir("sf0.001")
+    copied, own, other = ("made up words for " + " ".join(f"{x}{k}" for k in range(60)) for x in ("copy", "own", "other"))
+    rows = [(1, copied), (2, copied), (2, own), (2, own), (None, copied), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, root).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, other), (1, copied), (2, own)]
+
+    item = max((r["text"] for r in read_table(spark, root, "benchmark").where("text is not null").collect()), key=len)
+    docs = spark.createDataFrame([(1, item), (1, own), (None, item), (None, own)], "doc_id LONG, text STRING")
+    got = corpus_pipeline.drop_benchmark_leaks(spark, docs, root).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, own), (1, own)]
