@@ -12,12 +12,13 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Point the neighbours of every node at the smallest of them.
 
     ``links`` holds (a, b) with a > b. With ``both_ways`` a node moves its larger neighbours,
-    otherwise itself and its smaller ones. The minimum is a partial aggregate and the join may be
-    split where skewed, so a node with millions of neighbours needs no task of its own.
+    otherwise itself and its smaller ones. The minimum is a partial aggregate. It is staged, because
+    Spark splits the rows of one key over several tasks only if neither side of the join is still
+    being aggregated; so a node with millions of neighbours needs no task of its own.
     """
     around = links.union(links.select("b", "a")) if both_ways else links
     around = around.toDF("node", "other")
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    least = staged(around.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     met = around.join(least, "node")
     if both_ways:
         moved = met.where("other > node").select(F.col("other").alias("a"), F.least("least", "node").alias("b"))

@@ -165,8 +165,9 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = fingerprint_classes(prints.select("print"))
     least = prints.groupBy("print").agg(F.min(id_column).alias("least"))
     group = F.coalesce("class", "print")
-    least = least.join(classes, "print", "left").select("print", "least", group.alias("class"))
-    groups = least.groupBy("class").agg(F.min("least").alias("component_id"))
+    least = staged(least.join(classes, "print", "left").select("print", "least", group.alias("class")), "classes")
+    # Staged, so that Spark can split a class with very many fingerprints over several tasks.
+    groups = staged(least.groupBy("class").agg(F.min("least").alias("component_id")), "class-ids")
     found = least.join(groups, "class").select("print", "component_id")
     return prints.join(found, "print").select(
         id_column, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
