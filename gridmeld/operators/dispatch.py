@@ -1,4 +1,5 @@
-"""Merit-order replacement of lost nuclear output: hydro headroom first, then gas, then imports.
+"""Merit-order replacement of lost nuclear output by an ordered list of tiers: hydro headroom first,
+then gas, then imports.
 
 Pure column arithmetic on each hour. ``greatest`` and ``least`` skip NULL arguments, so a month
 without a hydro ceiling has no headroom rather than an unknown one.
@@ -6,6 +7,8 @@ without a hydro ceiling has no headroom rather than an unknown one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,29 +33,61 @@ def hydro_headroom(hydro_cap: F.Column, hydro: F.Column) -> F.Column:
     return F.greatest(hydro_cap - hydro, F.lit(0))
 
 
-def merit_order_columns(params: ModelParams = DEFAULT_MODEL) -> dict[str, F.Column]:
-    """Fill columns from ``nuclear_mw``, ``gas_mw`` and ``hydro_headroom_mw``.
+@dataclass(frozen=True)
+class Tier:
+    """A source of replacement power. ``room`` is an SQL expression over the mart's columns for the
+    MW it can add in an hour (never negative or NULL); the last tier has none and takes the rest."""
+
+    name: str
+    room: str | None
+
+
+def merit_order(params: ModelParams = DEFAULT_MODEL) -> tuple[Tier, ...]:
+    """Spare hydro first, then gas up to the fleet's limit, then imports."""
+    return (
+        Tier("hydro", "hydro_headroom_mw"),
+        Tier("gas", f"greatest({params.gas_fleet_max_mw} - gas_mw, 0)"),
+        Tier("import", None),
+    )
+
+
+def with_fills(hours: DataFrame, tiers: tuple[Tier, ...]) -> DataFrame:
+    """Add ``<tier>_fill_mw`` for every tier: what it takes of the output that earlier ones have left.
 
-    The fills are evaluated in order, each expression naming the one before.
+    An hour without a nuclear value uses the first tier's whole room and no other tier.
     """
-    n, g, head = F.col("nuclear_mw"), F.col("gas_mw"), F.col("hydro_headroom_mw")
-    gas_room = F.greatest(F.lit(params.gas_fleet_max_mw) - g, F.lit(0))
-    return {
-        "nuclear_gap_mw": n,
-        "hydro_fill_mw": F.least(n, head),
-        "gas_fill_mw": F.least(F.greatest(n - head, F.lit(0)), gas_room),
-        "import_fill_mw": F.greatest(n - head - F.col("gas_fill_mw"), F.lit(0)),
-    }
+    left = F.col("nuclear_mw")
+    for tier in tiers:
+        name = f"{tier.name}_fill_mw"
+        hours = hours.withColumn(name, left if tier.room is None else F.least(left, F.expr(tier.room)))
+        left = F.greatest(left - F.col(name), F.lit(0))
+    return hours
+
 
+def with_merit_order(
+    hours_with_caps: DataFrame, params: ModelParams = DEFAULT_MODEL, tiers: tuple[Tier, ...] | None = None
+) -> DataFrame:
+    """Add headroom, gap and the fill of every tier to hours carrying ``hydro_cap_mw``."""
+    headroom = hydro_headroom(F.col("hydro_cap_mw"), F.col("hydro_mw"))
+    hours = hours_with_caps.withColumns({"hydro_headroom_mw": headroom, "nuclear_gap_mw": F.col("nuclear_mw")})
+    return with_fills(hours, tiers or merit_order(params))
 
-def with_merit_order(hours_with_caps: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
-    """Add headroom and the three fills to hours carrying ``hydro_cap_mw``."""
-    df = hours_with_caps.withColumn(
-        "hydro_headroom_mw", hydro_headroom(F.col("hydro_cap_mw"), F.col("hydro_mw"))
+
+def biofuel_before_gas(
+    stored_generation: DataFrame, hydro_caps: DataFrame, params: ModelParams = DEFAULT_MODEL
+) -> DataFrame:
+    """Replacement energy per zone, year and tier if idle biofuel plants ran before gas.
+
+    A zone's biofuel plants can make as much as in their best hour; a missing reading counts as none. Columns are MWh sums.
+    """
+    hydro, *others = merit_order(params)
+    tiers = (hydro, Tier("biofuel", "coalesce(biofuel_max_mw - coalesce(biofuel_mw, 0), 0)"), *others)
+    best = stored_generation.groupBy("zone_id").agg(F.max("biofuel_mw").alias("biofuel_max_mw"))
+    hours = stored_generation.select("zone_id", "datetime", "nuclear_mw", "gas_mw", "hydro_mw", "biofuel_mw")
+    filled = with_merit_order(attach_hydro_caps(hours, hydro_caps).join(best, "zone_id"), params, tiers)
+    return filled.groupBy("zone_id", F.year("datetime").alias("year")).agg(
+        F.sum("nuclear_gap_mw").alias("nuclear_mwh"), *[F.sum(f"{t.name}_fill_mw").alias(f"{t.name}_mwh") for t in tiers]
     )
-    for name, expr in merit_order_columns(params).items():
-        df = df.withColumn(name, expr)
-    return df
 
 
 def money_columns(params: ModelParams = DEFAULT_MODEL) -> dict[str, F.Column]:

@@ -11,34 +11,15 @@ those sums: no hour is read twice, however many scenarios there are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmeld.operators.dispatch import Tier, merit_order
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 
 NEVER = 101  # beyond every reduction in percent
 
 
-@dataclass(frozen=True)
-class Tier:
-    """A source of replacement power. ``room`` is an SQL expression over the mart's columns for the
-    MW it can add in an hour (never negative or NULL); the last tier has none and takes the rest."""
-
-    name: str
-    room: str | None
-
-
-def merit_order(params: ModelParams = DEFAULT_MODEL) -> tuple[Tier, ...]:
-    """Spare hydro first, then gas up to the fleet's limit, then imports."""
-    return (
-        Tier("hydro", "hydro_headroom_mw"),
-        Tier("gas", f"greatest({params.gas_fleet_max_mw} - gas_mw, 0)"),
-        Tier("import", None),
-    )
-
-
 def _weights() -> dict[str, Column]:
     """Factors that a tier's output is summed with; all but the first only where a price exists."""
     p, d = F.col("actual_price").cast("double"), F.col("ontario_demand_mw")

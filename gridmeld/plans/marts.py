@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmeld.operators import (
-    costs, emissions, findings, fleet, marts, profiles, redispatch, rollups, scenarios, staging,
+    costs, dispatch, emissions, findings, fleet, marts, profiles, redispatch, rollups, scenarios, staging,
 )
 from gridmeld.params import DEFAULT_MODEL, ModelParams
 from gridmeld.sources.tables import GridTables
@@ -70,6 +70,12 @@ def merit_order_fills(spark: SparkSession, root: str) -> DataFrame:
     return marts.merit_order_fills(t.stored_generation, t.hydro_caps)
 
 
+def biofuel_before_gas(spark: SparkSession, root: str, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    t = GridTables(spark, root)
+    hours = marts.restrict_years(t.stored_generation, params.year_from, params.year_to)
+    return dispatch.biofuel_before_gas(hours, t.hydro_caps, params)
+
+
 def counterfactual_prices(spark: SparkSession, root: str) -> DataFrame:
     return marts.counterfactual_prices(fact_counterfactual(spark, root))
 

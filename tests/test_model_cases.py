@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from gridmeld.operators import marts
+from gridmeld.operators import dispatch, marts
 from gridmeld.schemas import HYDRO_CAPS, STORED_DEMAND, STORED_GENERATION, STORED_PRICE
 
 # case: nuclear, gas, hydro, month, demand, price (None = missing). Month 2 has no hydro cap.
@@ -91,3 +91,22 @@ def test_mart_types(spark, mart):
     assert isinstance(row["co2_avoided_kg"], int)
     assert row["counterfactual_price"].as_tuple().exponent == -4
     assert row["cost_delta_dollars"].as_tuple().exponent == -2
+
+
+def test_a_fourth_tier_equals_a_loop_over_hours(spark):
+    loaded, ceiling = dt.datetime(2020, 1, 1), 5714
+    hours = [  # made up: nuclear, gas, hydro, biofuel; the best biofuel hour makes 300
+        (9000, 4000, 3000, 300), (2714, 0, 3000, 0), (2800, 0, 3000, 0), (3014, 10600, 3000, 0), (20000, 10600, 6000, None), (0, 5, 5, 5),
+    ]
+    gen = [(7, _hour(i, 1), n, g, h, 0, 0, b, 2015, loaded) for i, (n, g, h, b) in enumerate(hours)]
+    want = dict.fromkeys(("nuclear", "hydro", "biofuel", "gas", "import"), 0)
+    for n, g, h, b in hours:
+        rooms = {"hydro": ceiling - h, "biofuel": 300 - b if b is not None else 300, "gas": 10500 - g, "import": n}
+        want["nuclear"] += n
+        for tier, room in rooms.items():
+            fill = min(n, max(room, 0))
+            want[tier] += fill
+            n -= fill
+    caps = spark.createDataFrame([(7, 1, "January", ceiling)], HYDRO_CAPS)
+    (row,) = dispatch.biofuel_before_gas(spark.createDataFrame(gen, STORED_GENERATION), caps).collect()
+    assert row.asDict() == {"zone_id": 7, "year": 2015} | {f"{k}_mwh": v for k, v in want.items()}
