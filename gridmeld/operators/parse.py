@@ -1,10 +1,9 @@
 """Parsing of landed reports into typed rows.
 
 Generation reports arrive as nested days (day -> hours -> fuel readings); demand and price
-reports as CSV lines with text fields. Nested reports are exploded into flat rows that stay in
-whole-stage codegen; each hour's readings come from one input row, so per-hour aggregates
-combine before any shuffle. Rows landed twice (a whole file landed again) are identical, so
-copies are merged after parsing, on flat typed rows, never by shuffling the nested reports.
+reports as CSV lines with text fields. Rows landed twice (a whole file landed again) are identical. Each
+report's rows are brought together whole, which is their shortest form, and copies are merged there. Only then are they taken apart into hours or readings, so these never move, and
+steps that follow per file or hour of a file need no other shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +31,22 @@ def is_valid_reading(reading: Column) -> Column:
     return is_known_fuel(reading) & F.coalesce(has_output(reading), F.lit(False))
 
 
+def _whole_reports(rows: DataFrame) -> DataFrame:
+    """Distinct rows, with those of a report in one partition (a report has at most a year of hours).
+
+    Rows are dealt out before copies are sought: a scan task has few copies, and would hold all its
+    rows in memory to find them.
+    """
+    return rows.repartition("file_path").distinct()
+
+
+def _short_hours() -> Column:
+    """The hours of a day with only the fuels and outputs of their readings, each in one plain array."""
+    return F.transform("hourly_data", lambda h: F.struct(
+        h["hour"].alias("hour"), h["fuel_total"]["fuel"].alias("fuels"), h["fuel_total"]["energy_value"]["output"].alias("outputs"),
+    )).alias("hours")
+
+
 def _dated_days(days: DataFrame) -> DataFrame:
     return days.withColumn("day_start", parse_day("day")).where(F.col("day_start").isNotNull())
 
@@ -86,22 +101,22 @@ def generation_hour_times(days: DataFrame) -> DataFrame:
 
 def generation_readings(days: DataFrame) -> DataFrame:
     """One row per valid fuel reading, with 1-based positions of its hour and of itself."""
+    day = ("file_path", "element_index", "zone_id", "source_year", "day")
     hours = (
-        days.where(F.col("day").isNotNull())
-        .select("file_path", "element_index", "zone_id", "source_year", "day",
-                F.posexplode("hourly_data").alias("hpos", "h"))
+        _whole_reports(days.where(F.col("day").isNotNull()).select(*day, _short_hours()))
+        .select(*day, F.posexplode("hours").alias("hpos", "h"))
         .where(F.col("h.hour").isNotNull())
     )
     readings = hours.select(
         "file_path", "element_index", (F.col("hpos") + 1).alias("hour_index"),
         "zone_id", "source_year", "day", F.col("h.hour").alias("hour"),
-        F.posexplode("h.fuel_total").alias("rpos", "r"),
-    ).where(is_valid_reading(F.col("r")))
-    return readings.select(
+        F.col("h.outputs").alias("outputs"), F.posexplode("h.fuels").alias("rpos", "fuel"),
+    ).withColumn("output_mw", F.get("outputs", F.col("rpos")))
+    valid = readings.where(F.col("fuel").isin(*FUELS) & F.col("output_mw").isNotNull())
+    return valid.select(
         "file_path", "element_index", "hour_index", (F.col("rpos") + 1).alias("reading_index"),
-        "zone_id", "source_year", "day", "hour",
-        F.col("r.fuel").alias("fuel"), F.col("r.energy_value.output").alias("output_mw"),
-    ).distinct()
+        "zone_id", "source_year", "day", "hour", "fuel", "output_mw",
+    )
 
 
 def _size0(arr: Column) -> Column:

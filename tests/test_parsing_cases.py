@@ -184,3 +184,18 @@ def test_demand_and_price_loads_skip_stored_keys(spark):
     empty = spark.createDataFrame([], STORED_PRICE)
     prows = load.load_price(plines, empty, IngestParams(min_rows=1)).rows.collect()
     assert len(prows) == 1 and prows[0]["hoep"] is None
+
+
+def test_hours_and_readings_never_move(spark):
+    """Reports are brought together whole, before they are taken apart, and no step needs another shuffle."""
+    import contextlib
+    import io
+
+    days = spark.createDataFrame([], GEN_REPORT_DAYS)
+    for rows in (parse.generation_readings(days),):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        steps = plan.getvalue().splitlines()
+        moved = [i for i, step in enumerate(steps) if "Exchange" in step]
+        assert len(moved) == 1
+        assert not any("Generate" in step or "Aggregate" in step for step in steps[moved[0]:])
