@@ -53,9 +53,8 @@ def _dated_days(days: DataFrame) -> DataFrame:
 
 def _last_valid(fuel: str) -> Column:
     """Output of the hour's last valid reading of ``fuel`` (NULL when there is none)."""
-    r = F.col("r")
-    hit = F.coalesce(has_output(r), F.lit(False)) & F.coalesce(r["fuel"] == fuel, F.lit(False))
-    return F.max_by(F.when(hit, r["energy_value"]["output"]), F.when(hit, F.col("rpos")))
+    hit = F.col("output").isNotNull() & (F.col("fuel") == fuel)
+    return F.max_by(F.when(hit, F.col("output")), F.when(hit, F.col("rpos")))
 
 
 HOUR_COLUMNS = (
@@ -69,34 +68,32 @@ def generation_hours(days: DataFrame) -> DataFrame:
     Days whose ``day`` is not ``yyyy-MM-dd`` and hours without ``hour`` are dropped; the
     timestamp is the day's midnight plus (hour - 1) hours, without time zone. Readings are
     exploded (an hour without readings keeps one empty reading) and one grouped aggregate per
-    hour both picks each fuel's last valid reading (``max_by`` on its position) and merges the
-    identical copies of a file landed twice. All readings of an hour come from one input row,
-    so the aggregate combines them before the shuffle and only one row per hour moves.
+    hour picks each fuel's last valid reading (``max_by`` on its position).
     """
-    hours = _dated_days(days).select(
-        "file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start",
-        F.posexplode("hourly_data").alias("hpos", "h"),
+    day = ("file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start")
+    hours = _whole_reports(_dated_days(days).select(*day, _short_hours())).select(
+        *day, F.posexplode("hours").alias("hpos", "h"),
     ).where(F.col("h.hour").isNotNull())
     readings = hours.select(
         "file_path", "element_index", (F.col("hpos") + 1).alias("hour_index"),
         "zone_id", "source_year", "landed_at",
         hour_ending(F.col("day_start"), F.col("h.hour")).alias("datetime"),
-        F.posexplode_outer("h.fuel_total").alias("rpos", "r"),
-    )
+        F.col("h.outputs").alias("outputs"), F.posexplode_outer("h.fuels").alias("rpos", "fuel"),
+    ).withColumn("output", F.get("outputs", F.col("rpos")))
     picked = readings.groupBy(*HOUR_COLUMNS).agg(*[_last_valid(f).alias(c) for f, c in zip(FUELS, FUEL_COLUMNS)])
     return picked.select(*HOUR_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in FUEL_COLUMNS])
 
 
 def generation_hour_times(days: DataFrame) -> DataFrame:
     """The rows of ``generation_hours`` without their fuels, which are not read at all."""
-    hours = _dated_days(days).select(
-        "file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start",
-        F.posexplode("hourly_data.hour").alias("hpos", "hour"),
+    day = ("file_path", "element_index", "zone_id", "source_year", "landed_at", "day_start")
+    hours = _whole_reports(_dated_days(days).select(*day, F.col("hourly_data.hour").alias("hours"))).select(
+        *day, F.posexplode("hours").alias("hpos", "hour"),
     ).where(F.col("hour").isNotNull())
     times = hours.withColumns({
         "hour_index": F.col("hpos") + 1, "datetime": hour_ending(F.col("day_start"), F.col("hour")),
     })
-    return times.select(*HOUR_COLUMNS).distinct()
+    return times.select(*HOUR_COLUMNS)
 
 
 def generation_readings(days: DataFrame) -> DataFrame:

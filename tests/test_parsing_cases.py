@@ -192,7 +192,7 @@ def test_hours_and_readings_never_move(spark):
     import io
 
     days = spark.createDataFrame([], GEN_REPORT_DAYS)
-    for rows in (parse.generation_readings(days),):
+    for rows in (parse.generation_hours(days), parse.generation_readings(days)):
         with contextlib.redirect_stdout(io.StringIO()) as plan:
             rows.explain()
         steps = plan.getvalue().splitlines()
