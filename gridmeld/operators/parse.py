@@ -185,7 +185,7 @@ def _data_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     d = F.col("col_date")
     date = trimmed(d)
     skip = d.isNull() | (date == "") | d.startswith("\\") | (F.lower(date) == "date")
-    return lines.where(~skip).select(*_LINE, *columns).distinct()
+    return _whole_reports(lines.where(~skip).select(*_LINE, *columns))
 
 
 def _line_datetime() -> Column:
