@@ -192,7 +192,8 @@ def test_hours_and_readings_never_move(spark):
     import io
 
     days = spark.createDataFrame([], GEN_REPORT_DAYS)
-    for rows in (parse.generation_hours(days), parse.generation_readings(days)):
+    lines = spark.createDataFrame([], PRICE_REPORT_LINES)
+    for rows in (parse.generation_hours(days), parse.generation_readings(days), validate.validate_price(parse.price_hours(lines))):
         with contextlib.redirect_stdout(io.StringIO()) as plan:
             rows.explain()
         steps = plan.getvalue().splitlines()
