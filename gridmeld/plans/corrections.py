@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmeld.operators import load, marts, rollups
 from gridmeld.params import DEFAULT_INGEST, DEFAULT_MODEL, FUEL_COLUMNS, IngestParams, ModelParams
 from gridmeld.plans import pipeline
-from gridmeld.session import cut_lineage, staged
+from gridmeld.session import staged
 from gridmeld.sinks.versions import VersionedStore, part_columns
 
 ANY_LENGTH = IngestParams(min_rows=0, min_rows_2025=0)  # a reissue may cover a part of the year
@@ -26,7 +26,8 @@ def latest_issue(issued: load.FeedLoad) -> DataFrame:
     if issued.feed == "price":
         rows = rows.where(F.col("hoep").isNotNull())
     order = [c for c in issued.order if c != "source_year"]
-    return rows.groupBy(*load.KEY).agg(F.max_by(F.struct(*issued.values), F.struct(*order)).alias("issue"))
+    last = rows.repartition(*load.KEY).groupBy(*load.KEY).agg(F.max(F.struct(*order, *issued.values)).alias("last"))
+    return last.select(*load.KEY, F.struct(*[F.col(f"last.{c}") for c in issued.values]).alias("issue"))
 
 
 def correct_stored(stored: DataFrame, issued: load.FeedLoad) -> DataFrame:
@@ -65,9 +66,9 @@ def publish_corrections(
     All tables change together, and only the parts that hold a corrected hour are written again.
     """
     loaders = {
-        "generation": lambda df, s: load.load_generation(df, s, 0, keep=cut_lineage),
-        "demand": lambda df, s: load.load_demand(df, s, 0, keep=cut_lineage),
-        "price": lambda df, s: load.load_price(df, s, ANY_LENGTH, keep=cut_lineage),
+        "generation": lambda df, s: load.load_generation(df, s, 0, keep=staged),
+        "demand": lambda df, s: load.load_demand(df, s, 0, keep=staged),
+        "price": lambda df, s: load.load_price(df, s, ANY_LENGTH, keep=staged),
     }
     before, replaced = store.tables(version - 1), {}
     for feed, df in reports.items():
