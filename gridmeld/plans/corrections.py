@@ -59,22 +59,24 @@ def _zone_years(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def publish_corrections(
-    store: VersionedStore, reports: dict[str, DataFrame], version: int
+    store: VersionedStore, reports: dict[str, DataFrame], version: int, parsed: dict[str, DataFrame] | None = None
 ) -> int:
     """Publish ``version``: the one before it with stored hours replaced by their latest landed issue.
 
     All tables change together, and only the parts that hold a corrected hour are written again.
+    ``parsed`` has the rows of feeds whose reports were parsed before.
     """
     loaders = {
-        "generation": lambda df, s: load.load_generation(df, s, 0, keep=staged),
-        "demand": lambda df, s: load.load_demand(df, s, 0, keep=staged),
-        "price": lambda df, s: load.load_price(df, s, ANY_LENGTH, keep=staged),
+        "generation": lambda df, s, p: load.load_generation(df, s, 0, keep=staged, parsed=p),
+        "demand": lambda df, s, p: load.load_demand(df, s, 0, keep=staged, parsed=p),
+        "price": lambda df, s, p: load.load_price(df, s, ANY_LENGTH, keep=staged, parsed=p),
     }
     before, replaced = store.tables(version - 1), {}
     for feed, df in reports.items():
         name = pipeline.FEED_TABLES[feed][1]
         stored = getattr(before, name)
-        replaced[name] = changed_parts(staged(correct_stored(stored, loaders[feed](df, stored)), f"corrected-{feed}"))
+        issued = loaders[feed](df, stored, (parsed or {}).get(feed))
+        replaced[name] = changed_parts(staged(correct_stored(stored, issued), f"corrected-{feed}"))
     return store.publish(version, replaced=replaced)
 
 
@@ -134,15 +136,16 @@ def publish_table_versions(
     Every feed's file reports are part of version 1. A run that was stopped goes on after the last
     version it had published.
     """
-    done = store.latest()
+    done, parsed = store.latest(), {}
     if done is None:
         done = store.publish(0, added=stored)
     if done < 1:
         t = store.tables(0)
         loads = [pipeline.prepare_load(feed, df, getattr(t, pipeline.FEED_TABLES[feed][1]), ingest) for feed, df in reports.items()]
+        parsed = {x.feed: x.parsed for x in loads}
         added = {pipeline.FEED_TABLES[x.feed][1]: x.rows for x in loads}
         added["load_reports"] = reduce(DataFrame.unionByName, [load.file_report(x) for x in loads])
         done = store.publish(1, added=added)
     if done < 2:
-        publish_corrections(store, reports, 2)
+        publish_corrections(store, reports, 2, parsed)
     return version_figures(store, hydro_caps, (0, 1, 2), params)
