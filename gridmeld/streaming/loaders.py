@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmeld.operators import load
 from gridmeld.params import DEFAULT_INGEST, IngestParams
 from gridmeld.schemas import TABLE_SCHEMAS
-from gridmeld.session import cut_lineage
+from gridmeld.session import cut_lineage, staged
 from gridmeld.sinks import parquet as sink
 
 FEEDS = {
@@ -34,12 +34,12 @@ ANNOUNCEMENT = "file_path STRING, parts ARRAY<STRING>"
 
 
 def _feed_load(feed: str, batch: DataFrame, stored: DataFrame, params: IngestParams) -> load.FeedLoad:
-    """The feed's load of one micro-batch, with parsed rows and verdicts checkpointed."""
+    """The feed's load of one micro-batch, with parsed rows and verdicts staged."""
     if feed == "generation":
-        return load.load_generation(batch, stored, params.min_rows, keep=cut_lineage)
+        return load.load_generation(batch, stored, params.min_rows, keep=staged)
     if feed == "demand":
-        return load.load_demand(batch, stored, params.min_rows, keep=cut_lineage)
-    return load.load_price(batch, stored, params, keep=cut_lineage)
+        return load.load_demand(batch, stored, params.min_rows, keep=staged)
+    return load.load_price(batch, stored, params, keep=staged)
 
 
 def announce_reports(spark: SparkSession, feed: str, folders: list[str], announcements: str) -> None:
@@ -64,7 +64,7 @@ def load_batch(
     """Load the reports that ``batch`` announces into ``stored_path``; the number of hours added."""
     stored = spark.read.schema(TABLE_SCHEMAS[FEEDS[feed][1]]).parquet(stored_path)
     fl = _feed_load(feed, announced_rows(spark, feed, cut_lineage(batch)), stored, params)
-    new_rows = cut_lineage(fl.against(load.stored_in_range(stored, fl.parsed)).rows)
+    new_rows = staged(fl.against(load.stored_in_range(stored, fl.parsed)).rows)
     sink.append_rows(new_rows, stored_path)
     return new_rows.count()
 
