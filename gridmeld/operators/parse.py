@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmeld.functions.columns import hour_ending, parse_day, parse_int_text, parse_price_text, trimmed
 from gridmeld.params import FUEL_COLUMNS, FUELS
+from gridmeld.session import dealt_out
 
 _FILE = ("file_path", "zone_id", "source_year", "landed_at")
 _LINE = ("file_path", "line_no", "zone_id", "source_year", "landed_at")
@@ -37,7 +38,7 @@ def _whole_reports(rows: DataFrame) -> DataFrame:
     Rows are dealt out before copies are sought: a scan task has few copies, and would hold all its
     rows in memory to find them.
     """
-    return rows.repartition("file_path").distinct()
+    return dealt_out(rows, "file_path").distinct()
 
 
 def _short_hours() -> Column:

@@ -200,3 +200,10 @@ def test_hours_and_readings_never_move(spark):
         moved = [i for i, step in enumerate(steps) if "Exchange" in step]
         assert len(moved) == 1
         assert not any("Generate" in step or "Aggregate" in step for step in steps[moved[0]:])
+
+
+def test_reports_keep_their_partitions(spark):
+    """Small compressed partitions aren't merged: their rows are many times as long in memory."""
+    lines = _lines(spark, PRICE_REPORT_LINES, "p", [("2015-01-01", "1", "5", "", "", "", "", "", "")])
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parse.price_hours(lines).rdd.getNumPartitions() == n > 1
