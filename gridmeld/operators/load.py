@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridmeld.functions.columns import ntz_literal, utc_now
 from gridmeld.operators import parse, validate
 from gridmeld.params import DEFAULT_INGEST, IngestParams
+from gridmeld.session import dealt_out
 
 KEY = ("zone_id", "datetime")
 GEN_VALUES = ("nuclear_mw", "gas_mw", "hydro_mw", "wind_mw", "solar_mw", "biofuel_mw")
@@ -65,7 +66,7 @@ def first_wins(candidates: DataFrame, order: tuple[str, ...], values: tuple[str,
 
     An hour's offers lie in different files, so they are dealt out by key before they are compared.
     """
-    picked = candidates.repartition(*KEY).groupBy(*KEY).agg(F.min(F.struct(*order, *values)).alias("w"))
+    picked = dealt_out(candidates, *KEY).groupBy(*KEY).agg(F.min(F.struct(*order, *values)).alias("w"))
     return picked.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in (*values, "source_year", "file_path")])
 
 

@@ -207,3 +207,5 @@ def test_reports_keep_their_partitions(spark):
     lines = _lines(spark, PRICE_REPORT_LINES, "p", [("2015-01-01", "1", "5", "", "", "", "", "", "")])
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parse.price_hours(lines).rdd.getNumPartitions() == n > 1
+    offers = load.first_wins(parse.price_hours(lines), ("source_year", "landed_at", "file_path", "line_no"), ("hoep",))
+    assert offers.rdd.getNumPartitions() == n
