@@ -135,3 +135,14 @@ def test_views_answer_sql(spark):
     assert set(names) == {"stg_generation", "stg_demand", "stg_price", "fact_grid_demand", "fact_counterfactual"}
     n = spark.sql("SELECT count(*) FROM fact_counterfactual WHERE gas_fill_mw >= 0").first()[0]
     assert n == read_table(spark, root, "stored_generation").count()
+
+
+def test_stored_rows_are_exported_where_they_lie(spark, tmp_path):
+    """Rows read from files that are divided by year don't move again: each task writes its own."""
+    rows = spark.range(0, 10, 1, 2).selectExpr("id AS zone_id", "2020 AS year")
+    sink.publish_version(rows, str(tmp_path), spread=("zone_id",), in_place=True)
+    found = sink.read_published(spark, str(tmp_path)).selectExpr("zone_id", "year", "input_file_name() AS file").collect()
+    assert sorted((r["zone_id"], r["year"]) for r in found) == [(i, 2020) for i in range(10)]
+    assert sorted(sorted(r["zone_id"] for r in found if r["file"] == f) for f in {r["file"] for r in found}) == [
+        [0, 1, 2, 3, 4], [5, 6, 7, 8, 9],
+    ]
